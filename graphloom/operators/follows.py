@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 
 from graphloom.operators.graph import vertices_from_edges
 
-PAIR_AGGS = [
-    F.count(F.lit(1)).alias("n_rows"),
-    F.min("created_at").alias("first_created_at"),
-    F.max("created_at").alias("last_created_at"),
-    F.max("loaded_at").alias("last_loaded_at"),
-]
+def pair_aggs() -> list:
+    """Per-pair aggregates: row count, first and last follow, last delivery."""
+    return [
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("created_at").alias("first_created_at"),
+        F.max("created_at").alias("last_created_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    ]
+
 
 PAIR_COLUMNS = ["src", "dst", "n_rows", "first_created_at", "last_created_at", "last_loaded_at"]
 
 
 def dedup_pairs(rows: DataFrame) -> DataFrame:
     """One row per directed pair with delivery count and first/last times."""
-    return rows.groupBy("src", "dst").agg(*PAIR_AGGS)
+    return rows.groupBy("src", "dst").agg(*pair_aggs())
 
 
 def _hours_between(later: str, earlier: str):

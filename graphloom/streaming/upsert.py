@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom import workspace
-from graphloom.operators.follows import PAIR_AGGS, PAIR_COLUMNS
+from graphloom.operators.follows import PAIR_COLUMNS, pair_aggs
 from graphloom.streaming.components import _latest_version
 
 
@@ -48,7 +48,7 @@ def apply_batch(spark: SparkSession, out: str, rows: DataFrame, version: int) ->
         if rows.isEmpty():
             return False
         prev = _latest_version(spark, out)
-        batch = rows.groupBy("src", "dst").agg(*PAIR_AGGS)
+        batch = rows.groupBy("src", "dst").agg(*pair_aggs())
         if prev is None:
             merged = batch
         else:
