@@ -47,7 +47,7 @@ def parse_int64(col: Column) -> Column:
     outside the signed 64-bit range are NULL.
     """
     ascii_col = to_ascii_digits(col)
-    return F.when(ascii_col.rlike(r"^[+-]?[0-9]+$"), ascii_col.try_cast("bigint"))
+    return F.when(ascii_col.rlike(r"^[+-]?[0-9]+\z"), ascii_col.try_cast("bigint"))
 
 
 def is_blank(col: Column) -> Column:

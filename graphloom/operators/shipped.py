@@ -1,0 +1,98 @@
+"""The original one-round pattern matcher, shared-counter defect included.
+
+The original computed, per data vertex ``v``, a vector counting for every
+pattern node ``q`` the out-edges of ``v`` into candidates of ``q``, by summing
+the destination vertices' candidate vectors per source with a map-side
+combine.  The combine added into its first argument in place, and that first
+argument was the destination vertex's own vector, shared by every edge into
+that vertex within the same edge partition.  Later edges into that vertex
+then contributed the inflated vector, so counts grew with edge order and a
+zero count - a violation - could be hidden.  It then removed, once, every
+candidate ``(p, v)`` with a pattern edge ``p -> q`` whose count was zero, and
+stopped.
+
+This module replays that computation: edges keep the partition and order of
+the scan, and each partition is folded in order with the same aliasing
+(``mapInPandas``); partial vectors are then summed per source across
+partitions, as the shuffle's reduce side did, without aliasing.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from graphloom.operators.patterns import MAX_BROADCAST_PATTERN_ROWS, candidates
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _fold_partition(n: int):
+    def fold(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        if rows.empty:
+            return
+        for _, part in rows.groupby("_part", sort=False):
+            part = part.sort_values("_ord")
+            shared: dict[int, np.ndarray] = {}
+            comb: dict[int, np.ndarray] = {}
+            for s, d, idx in zip(part["src"].tolist(), part["dst"].tolist(), part["dst_idx"].tolist()):
+                vec = shared.get(d)
+                if vec is None:
+                    vec = np.zeros(n, dtype=np.int64)
+                    if idx is not None:
+                        vec[np.asarray(idx, dtype=np.int64)] = 1
+                    shared[d] = vec
+                if s in comb:
+                    comb[s] += vec          # in place: may be another vertex's vector
+                else:
+                    comb[s] = vec           # keeps a reference, as the original did
+            ids = list(comb)
+            yield pd.DataFrame({"src": ids, "counts": [comb[i].tolist() for i in ids]})
+    return fold
+
+
+def refine_as_shipped(
+    spark: SparkSession, edges: DataFrame, labels: DataFrame, nodes: DataFrame,
+    pedges: DataFrame,
+) -> DataFrame:
+    """Candidates minus violations found with the original's inflated counts."""
+    if nodes.count() > MAX_BROADCAST_PATTERN_ROWS:
+        raise ValueError("pattern tables are too large to index")
+    index = nodes.select("pattern_name", "pattern_id").distinct().withColumn(
+        "idx", F.row_number().over(Window.orderBy("pattern_name", "pattern_id")) - 1)
+    n = index.count()
+    cand = candidates(edges, labels, nodes, pedges)
+    vec = cand.join(F.broadcast(index), ["pattern_name", "pattern_id"]).groupBy("id").agg(
+        F.collect_list("idx").alias("dst_idx"))
+    ordered = edges.select(
+        "src", "dst", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_ord"))
+    tagged = ordered.join(vec.withColumnRenamed("id", "dst"), "dst", "left").repartition("_part")
+    partial = tagged.mapInPandas(_fold_partition(n), "src long, counts array<long>")
+    counts = (
+        partial.select("src", F.posexplode("counts").alias("idx", "c"))
+        .groupBy("src", "idx").agg(F.sum("c").alias("c"))
+        .join(F.broadcast(index), "idx")
+        .select(F.col("src").alias("id"), "pattern_name", F.col("pattern_id").alias("q"), "c")
+    )
+    need = cand.join(F.broadcast(pedges.select(
+        "pattern_name", F.col("pattern_src").alias("pattern_id"),
+        F.col("pattern_dst").alias("q"))), ["pattern_name", "pattern_id"])
+    # a vertex with no out-edge sent no count vector and lost nothing
+    senders = edges.select(F.col("src").alias("id")).distinct()
+    zero = (
+        need.join(senders, "id", "left_semi")
+        .join(counts, ["pattern_name", "q", "id"], "left")
+        .where(F.coalesce("c", F.lit(0)) == 0)
+        .select("pattern_name", "pattern_id", "id").distinct()
+    )
+    return cand.join(zero, ["pattern_name", "pattern_id", "id"], "left_anti")
