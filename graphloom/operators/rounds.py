@@ -99,9 +99,10 @@ class RoundState:
         return result, (dict(obs.get) if obs is not None else {})
 
     def save(self, k: int, state: DataFrame) -> DataFrame:
-        """Write round ``k`` durably (no-op if this run already wrote it)."""
+        """Write round ``k`` durably (no-op if it is already complete, as when
+        this run wrote it or a resumed run read it)."""
         path = self._path(k)
-        if path in self._written:
+        if path in self._written or workspace.path_exists(self.spark, f"{path}/_SUCCESS"):
             return self.spark.read.parquet(path)
         state.write.mode("overwrite").parquet(path)
         self._written.append(path)
