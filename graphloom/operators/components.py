@@ -14,7 +14,7 @@ Edges are kept oriented as ``(hi, lo)`` with ``hi > lo`` and no self-loops.
 * small-star: each vertex ``hi`` links itself and its smaller neighbours to
   ``m(hi)``.
 
-The state is saved every few rounds, so a stopped run resumes.  Convergence
+The state is saved every round, so a stopped run resumes.  Convergence
 is detected from a fingerprint (count and hash sum) of the edge set gathered
 while the round is materialised, and then confirmed exactly once: the edge
 set is a star forest when every ``hi`` has one edge and no ``lo`` is a ``hi``.

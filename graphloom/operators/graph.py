@@ -138,16 +138,23 @@ def induced_subgraph(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 # -- neighbourhoods and degrees ------------------------------------------------
 
 def successor_sets(edges: DataFrame) -> DataFrame:
-    """``(id, successors)``: distinct out-neighbours ascending, sources only."""
-    return edges.groupBy(F.col("src").alias("id")).agg(
-        F.sort_array(F.collect_set("dst")).alias("successors")
+    """``(id, successors)``: distinct out-neighbours ascending, sources only.
+
+    Pairs are made distinct first, a shuffle balanced over both endpoints,
+    so a hub's neighbourhood is deduplicated by many tasks; its task then
+    only appends already-distinct ids.
+    """
+    pairs = edges.select("src", "dst").distinct()
+    return pairs.groupBy(F.col("src").alias("id")).agg(
+        F.sort_array(F.collect_list("dst")).alias("successors")
     )
 
 
 def predecessor_sets(edges: DataFrame) -> DataFrame:
     """``(id, predecessors)`` for every vertex; empty array when none."""
-    preds = edges.groupBy(F.col("dst").alias("id")).agg(
-        F.sort_array(F.collect_set("src")).alias("predecessors")
+    pairs = edges.select("src", "dst").distinct()
+    preds = pairs.groupBy(F.col("dst").alias("id")).agg(
+        F.sort_array(F.collect_list("src")).alias("predecessors")
     )
     return (
         vertices_from_edges(edges)

@@ -18,7 +18,7 @@ Plan:
   has a successor matched to ``q`` (a join on the edge's ``dst`` followed by
   a distinct), removes the violated pairs with an anti-join, and observes
   the surviving count while materialising; the loop stops when nothing is
-  removed.  State is saved every few rounds and a stopped run resumes.
+  removed.  State is saved every round and a stopped run resumes.
 """
 
 from __future__ import annotations
@@ -36,11 +36,21 @@ KEY = ["pattern_name", "pattern_id", "id"]
 
 
 def _small(df: DataFrame, what: str) -> DataFrame:
-    """Broadcast ``df`` when its row count is within the checked bound."""
+    """Broadcast ``df`` when its row count is within the checked bound.
+
+    Larger pattern tables fall back to an ordinary (shuffled) join.
+    """
     n = df.count()
     return F.broadcast(df) if n <= MAX_BROADCAST_PATTERN_ROWS else df
 
 
+def _required(pedges: DataFrame) -> DataFrame:
+    """Pattern edges as ``(pattern_name, pattern_id, q)``, broadcast if small."""
+    return _small(pedges.select(
+        "pattern_name", F.col("pattern_src").alias("pattern_id"),
+        F.col("pattern_dst").alias("q")), "pattern edges")
+
+
 def candidates(
     edges: DataFrame, labels: DataFrame, nodes: DataFrame, pedges: DataFrame
 ) -> DataFrame:
@@ -97,11 +107,14 @@ def _supported(edges: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def violations(edges: DataFrame, pedges: DataFrame, matches: DataFrame) -> DataFrame:
-    """Pairs of ``matches`` lacking a matched successor for some pattern edge."""
-    required = _small(pedges.select(
-        "pattern_name", F.col("pattern_src").alias("pattern_id"),
-        F.col("pattern_dst").alias("q")), "pattern edges")
+def violations(edges: DataFrame, pedges: DataFrame, matches: DataFrame,
+               required: DataFrame | None = None) -> DataFrame:
+    """Pairs of ``matches`` lacking a matched successor for some pattern edge.
+
+    ``required`` is ``_required(pedges)``, passed in by loops that reuse it.
+    """
+    if required is None:
+        required = _required(pedges)
     need = matches.join(required, ["pattern_name", "pattern_id"])
     return (
         need.join(_supported(edges, matches), ["pattern_name", "q", "id"], "left_anti")
@@ -110,9 +123,10 @@ def violations(edges: DataFrame, pedges: DataFrame, matches: DataFrame) -> DataF
     )
 
 
-def refine(edges: DataFrame, pedges: DataFrame, matches: DataFrame) -> DataFrame:
+def refine(edges: DataFrame, pedges: DataFrame, matches: DataFrame,
+           required: DataFrame | None = None) -> DataFrame:
     """One refinement round: ``matches`` minus its violations."""
-    return matches.join(violations(edges, pedges, matches), KEY, "left_anti")
+    return matches.join(violations(edges, pedges, matches, required), KEY, "left_anti")
 
 
 def pattern_matches(
@@ -139,11 +153,11 @@ def pattern_matches(
         k, m = resumed
         prev = m.count()
     cut = candidate_edges(edges, m).persist()
-    pedges = pedges.select("pattern_name", "pattern_src", "pattern_dst")
+    required = _required(pedges)
     while True:
         check_limit(k, max_rounds, "pattern_matches")
         k += 1
-        m, obs = rounds.commit(k, refine(cut, pedges, m), {"n": F.count(F.lit(1))})
+        m, obs = rounds.commit(k, refine(cut, pedges, m, required), {"n": F.count(F.lit(1))})
         if obs["n"] == prev:
             break
         prev = obs["n"]
