@@ -8,20 +8,21 @@ gets ``delta = 0``.  The run stops when nothing is sent.  Mass that reaches a
 vertex without out-edges stays there, so ranks are unnormalised unless
 ``normalize=True`` rescales them to sum to the vertex count.
 
-Each round joins only the active senders to the edge table (which is
-persisted once, partitioned by ``src``) and sums messages per ``dst`` with
-map-side partial aggregation, so hot receivers are combined before the
-shuffle.  The number of still-active vertices is observed while the round's
+Parallel edges are first collapsed into one link with a multiplicity.
+Each round joins only the active senders to the links (persisted once,
+partitioned by ``src`` with hub sources split over several partitions, see
+:mod:`graphloom.operators.hubs`) and sums messages per ``dst`` with map-side
+partial aggregation, so hot receivers are combined before the shuffle.  The number of still-active vertices is observed while the round's
 state is materialised: one action per round.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import degrees
+from graphloom.operators.hubs import hub_links
 from graphloom.operators.rounds import RoundState, check_limit
 
 
@@ -36,7 +37,7 @@ def pagerank(
 ) -> DataFrame:
     """``(id, rank)`` for every endpoint of ``edges``."""
     e = edges.select("src", "dst")
-    links = e.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    links = hub_links(spark, e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
     rounds = RoundState(spark, "pagerank", state_dir)
     resumed = rounds.latest()
     if resumed is None:
@@ -62,9 +63,9 @@ def pagerank(
             break
         check_limit(k, max_rounds, "pagerank")
         received = (
-            links.join(senders, "src")
+            links.join(senders)
             .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum("share").alias("received"))
+            .agg(F.sum(F.col("share") * F.col("mult")).alias("received"))
         )
         delta = (F.lit(1.0 - reset) * F.coalesce(F.col("received"), F.lit(0.0)))
         nxt = (

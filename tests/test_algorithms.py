@@ -42,6 +42,43 @@ def test_tiny_pagerank(spark):
     assert round(norm[5], 6) == 2.727689 and round(norm[1], 6) == 0.432347
 
 
+def _hub_graph():
+    # vertex 0 holds most edges (with repeats), so it is split over several salts
+    edges = [(0, d) for d in range(1, 120)] + [(0, 5)] * 30 + [(0, 0)] * 3
+    edges += [(d, d + 1) for d in range(1, 119, 3)] + [(200, 0), (201, 200), (7, 201)]
+    return edges
+
+
+def test_hub_is_split_over_salts(spark):
+    from graphloom.operators.hubs import hub_links
+
+    distinct = sorted(set(_hub_graph()))
+    e = _df(spark, distinct, "src bigint, dst bigint")
+    hubs = hub_links(spark, e, n_parts=8)
+    share = -(-len(distinct) // 8)
+    fan = sum(1 for s, _ in distinct if s == 0)
+    assert spark_rows(hubs.hot) == [(0, -(-fan // share))]
+    salts = {r[0] for r in spark_rows(hubs.links.where("src = 0").select("salt"))}
+    assert salts == set(range(-(-fan // share)))
+    assert set(spark_rows(hubs.links.where("src <> 0").select("salt").distinct())) == {(0,)}
+    joined = hubs.join(_df(spark, [(0, 1.0), (7, 2.0)], "src bigint, x double"))
+    assert sorted(spark_rows(joined.select("src", "dst"))) == [
+        ed for ed in distinct if ed[0] in (0, 7)]
+    hubs.unpersist()
+
+
+def test_hub_pagerank_and_hops(spark):
+    edges = _hub_graph()
+    e = _df(spark, edges, "src bigint, dst bigint")
+    expected = brute.pagerank(edges)
+    actual = dict(spark_rows(pagerank(spark, e)))
+    assert actual.keys() == expected.keys()
+    assert max(abs(actual[k] - expected[k]) for k in expected) < 1e-9
+    verts = {x for ed in edges for x in ed}
+    hops = paths.hop_distances(spark, e, graph.vertices_from_edges(e), 7)
+    assert_same(spark_rows(hops), list(brute.dijkstra([(s, d, 1) for s, d in edges], verts, 7).items()))
+
+
 def test_road_regression(spark):
     arcs = _df(spark, [(1, 2, 7), (1, 3, 2), (3, 2, 3), (2, 4, 1), (2, 4, 9), (5, 4, 1), (4, 7, 150)],
                "src bigint, dst bigint, weight bigint")
