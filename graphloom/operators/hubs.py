@@ -36,10 +36,13 @@ class HubLinks:
 
     links: DataFrame
     hot: DataFrame
+    n_hot: int
 
     def probe(self, df: DataFrame) -> DataFrame:
         """``df`` (keyed by ``src``) with a ``salt`` column matching the links:
         one row per salt for hot sources, salt 0 otherwise."""
+        if self.n_hot == 0:
+            return df.withColumn("salt", F.lit(0))
         splits = F.coalesce(F.col("_splits"), F.lit(1))
         return (
             df.join(F.broadcast(self.hot), "src", "left")
@@ -76,14 +79,14 @@ def hub_links(spark: SparkSession, edges: DataFrame, n_parts: int | None = None)
                 .cast("int").alias("_splits"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    hot.count()
+    n_hot = hot.count()
     fan.unpersist()
-    salt = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64("dst"), F.col("_splits")).cast("int"))
-    links = (
-        edges.join(F.broadcast(hot), "src", "left")
-        .select(*edges.columns, salt.alias("salt"))
-        .repartition(n_parts, "src", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    return HubLinks(links, hot)
+    if n_hot == 0:
+        salted = edges.withColumn("salt", F.lit(0))
+    else:
+        salt = F.when(F.col("_splits").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64("dst"), F.col("_splits")).cast("int"))
+        salted = edges.join(F.broadcast(hot), "src", "left").select(
+            *edges.columns, salt.alias("salt"))
+    links = salted.repartition(n_parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    return HubLinks(links, hot, n_hot)
