@@ -35,7 +35,7 @@ MAX_BROADCAST_PATTERN_ROWS = 100_000
 KEY = ["pattern_name", "pattern_id", "id"]
 
 
-def _small(df: DataFrame, what: str) -> DataFrame:
+def broadcast_if_small(df: DataFrame, what: str) -> DataFrame:
     """Broadcast ``df`` when its row count is within the checked bound.
 
     Larger pattern tables fall back to an ordinary (shuffled) join.
@@ -46,7 +46,7 @@ def _small(df: DataFrame, what: str) -> DataFrame:
 
 def _required(pedges: DataFrame) -> DataFrame:
     """Pattern edges as ``(pattern_name, pattern_id, q)``, broadcast if small."""
-    return _small(pedges.select(
+    return broadcast_if_small(pedges.select(
         "pattern_name", F.col("pattern_src").alias("pattern_id"),
         F.col("pattern_dst").alias("q")), "pattern edges")
 
@@ -66,7 +66,7 @@ def candidates(
     pnodes = nodes.join(needs_out, ["pattern_name", "pattern_id"], "left").select(
         "pattern_name", "pattern_id", "label",
         F.coalesce("needs_out", F.lit(False)).alias("needs_out"))
-    pairs = labels.where(F.col("label").isNotNull()).join(_small(pnodes, "pattern nodes"), "label")
+    pairs = labels.where(F.col("label").isNotNull()).join(broadcast_if_small(pnodes, "pattern nodes"), "label")
     has_out = source_vertices(edges).withColumn("has_out", F.lit(True))
     return (
         pairs.join(has_out, "id", "left")
@@ -175,7 +175,7 @@ def simulation_sets(spark: SparkSession, vertices: DataFrame, nodes: DataFrame,
     bounded by the pattern's size.
     """
     names = nodes.select("pattern_name").distinct()
-    grid = vertices.select("id").crossJoin(_small(names, "pattern names"))
+    grid = vertices.select("id").crossJoin(broadcast_if_small(names, "pattern names"))
     sets = matches.groupBy("pattern_name", "id").agg(
         F.sort_array(F.collect_set("pattern_id")).alias("pattern_ids"))
     return grid.join(sets, ["pattern_name", "id"], "left").select(

@@ -27,7 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphloom.operators.patterns import MAX_BROADCAST_PATTERN_ROWS, candidates
+from graphloom.operators.patterns import MAX_BROADCAST_PATTERN_ROWS, broadcast_if_small, candidates
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -84,9 +84,9 @@ def refine_as_shipped(
         .join(F.broadcast(index), "idx")
         .select(F.col("src").alias("id"), "pattern_name", F.col("pattern_id").alias("q"), "c")
     )
-    need = cand.join(F.broadcast(pedges.select(
+    need = cand.join(broadcast_if_small(pedges.select(
         "pattern_name", F.col("pattern_src").alias("pattern_id"),
-        F.col("pattern_dst").alias("q"))), ["pattern_name", "pattern_id"])
+        F.col("pattern_dst").alias("q")), "pattern edges"), ["pattern_name", "pattern_id"])
     # a vertex with no out-edge sent no count vector and lost nothing
     senders = edges.select(F.col("src").alias("id")).distinct()
     zero = (
