@@ -105,6 +105,23 @@ def test_zero_weight_cycle_and_large_distances(spark):
         1: 0, 2: 0, 3: big, 4: 2 * big}
 
 
+@pytest.mark.parametrize("per_block", [8, 1000])
+def test_hub_wider_than_a_block(spark, per_block):
+    # made up for the test: hub 0 has 40 out-arcs, more than 8 and fewer than 1000
+    rows = [(0, d, d % 5 + 1) for d in range(1, 40)] + [(d, d + 1, 2) for d in range(1, 45)]
+    rows += [(0, 7, 1), (50, 0, 1)]
+    arcs = _df(spark, rows, "src bigint, dst bigint, weight bigint")
+    ids = sorted({v for s, d, _ in rows for v in (s, d)})
+    verts = _df(spark, [(i,) for i in ids], "id bigint")
+    expected = {}
+    for s in (0, 50):
+        for v, d in brute.dijkstra(rows, set(ids), s).items():
+            if d is not None:
+                expected[(s, v)] = d
+    got = paths.shortest_path_table(spark, arcs, verts, [0, 50], arcs_per_block=per_block)
+    assert {(s, v): d for s, v, d in spark_rows(got)} == expected
+
+
 PATTERN8 = [(1, 2), (1, 3), (2, 4), (2, 8), (3, 4), (3, 7), (4, 1), (4, 8), (5, 3), (5, 6),
             (5, 8), (6, 2), (6, 7), (7, 4), (8, 4)]
 
