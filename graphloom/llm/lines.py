@@ -12,6 +12,7 @@ Everything is a DataFrame expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,13 +47,19 @@ def segment_keys(line: Column, threshold: int) -> Column:
     return F.array(*keys)
 
 
-def _common_start(a: Column, b: Column) -> Column:
-    """Characters, in whole blocks, with which both strings start."""
-    blocks = F.floor(F.least(F.length(a), F.length(b)) / BLOCK).cast("int")
-    differs = F.array_position(F.transform(
-        F.sequence(F.lit(0), blocks),
-        lambda i: F.substring(a, i * BLOCK + 1, F.lit(BLOCK)) == F.substring(b, i * BLOCK + 1, F.lit(BLOCK))), False)
-    return BLOCK * F.when(differs == 0, blocks).otherwise(differs.cast("int") - 1)
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, wherever the optimizer moves it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _without_common_start(pair: Column) -> Column:
+    """Both strings without the blocks with which they start alike, in reverse."""
+    blocks = F.floor(F.least(F.length(pair["a"]), F.length(pair["b"])) / BLOCK).cast("int")
+    block = lambda c, i: F.substring(c, i * BLOCK + 1, F.lit(BLOCK))
+    return _with(blocks, lambda n: _with(
+        F.array_position(F.transform(F.sequence(F.lit(0), n), lambda i: block(pair["a"], i) == block(pair["b"], i)), False),
+        lambda differs: _with(BLOCK * F.when(differs == 0, n).otherwise(differs.cast("int") - 1), lambda same: F.struct(*(
+            F.reverse(F.substring(pair[c], same + 1, F.length(pair[c]))).alias(c) for c in "ab")))))
 
 
 def within_edits(a: Column, b: Column, threshold: int) -> Column:
@@ -60,16 +67,13 @@ def within_edits(a: Column, b: Column, threshold: int) -> Column:
     substitutions apart.
 
     After some characters of ``a``, bit ``d`` of level ``e`` says whether ``e`` edits reach
-    the place in ``b`` that is ``d - threshold`` characters further on.
+    the place in ``b`` that is ``d - threshold`` characters further on.  Common starts and
+    ends are taken off first.
     """
     all_bits = (1 << (2 * threshold + 1)) - 1
     levels = [f"e{e}" for e in range(threshold + 1)]
-
-    def matches(chars: Column) -> Column:
-        """For each character of a, the diagonals on which b has the same one."""
-        return F.transform(chars["a"], lambda c, i: reduce(Column.bitwiseOR, (
-            F.when(F.get(chars["b"], i + (d - threshold)) == c, 1 << d).otherwise(0)
-            for d in range(2 * threshold + 1))))
+    start = F.struct(*(
+        F.lit(sum(1 << (threshold + i) for i in range(e + 1))).alias(n) for e, n in enumerate(levels)))
 
     def step(state: Column, match: Column) -> Column:
         new = [state["e0"].bitwiseAND(match)]
@@ -83,15 +87,20 @@ def within_edits(a: Column, b: Column, threshold: int) -> Column:
                 .bitwiseAND(F.lit(all_bits)))
         return F.struct(*(c.alias(n) for c, n in zip(new, levels, strict=True)))
 
-    start = F.struct(*(
-        F.lit(sum(1 << (threshold + i) for i in range(e + 1))).alias(n) for e, n in enumerate(levels)))
-    lead = F.length(b) - F.length(a) + threshold
-    # split("") gives one empty string for an empty one
-    chars = F.array(F.struct(
-        F.filter(F.split(a, ""), lambda c: c != "").alias("a"), F.filter(F.split(b, ""), lambda c: c != "").alias("b")))
-    reached = F.transform(chars, lambda c: F.aggregate(matches(c), start, step, lambda s: s[levels[-1]]))
-    return lead.between(0, 2 * threshold) & (F.call_function("getbit", F.get(reached, F.lit(0)), F.greatest(
-        F.least(lead, F.lit(2 * threshold)), F.lit(0))) == 1)
+    def reached(chars: Column) -> Column:
+        # for each character of a, the diagonals on which b has the same one
+        matches = F.transform(chars["a"], lambda c, i: reduce(Column.bitwiseOR, (
+            F.when(F.get(chars["b"], i + (d - threshold)) == c, 1 << d).otherwise(0)
+            for d in range(2 * threshold + 1))))
+        lead = F.size(chars["b"]) - F.size(chars["a"]) + threshold
+        return F.when(lead.between(0, 2 * threshold), F.aggregate(
+            matches, start, step, lambda s: F.call_function("getbit", s[levels[-1]], lead) == 1)).otherwise(False)
+
+    characters = lambda c: F.filter(F.split(c, ""), lambda x: x != "")  # an empty string splits into one
+    pair = F.struct(a.alias("a"), b.alias("b"))
+    return _with(pair, lambda p: _with(_without_common_start(p), lambda q: _with(
+        _without_common_start(q), lambda r: _with(
+            F.struct(characters(r["a"]).alias("a"), characters(r["b"]).alias("b")), reached))))
 
 
 def line_groups(lines: DataFrame, threshold: int) -> DataFrame:
@@ -99,7 +108,7 @@ def line_groups(lines: DataFrame, threshold: int) -> DataFrame:
     directly or through others.  Rows of equal id are copies."""
     buckets = shared_buckets(lines.select("id", F.explode(segment_keys(F.col("line"), threshold)).alias("bucket")))
     compared = saved(
-        lines.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).withColumn(
+        lines.join(buckets.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"]).withColumn(
             "detail", F.array(*(F.length(F.translate(F.lower("line"), c, "")) for c in CLASSES))), "compared-lines")
 
     def counts_agree(a: Column, b: Column) -> Column:
@@ -107,11 +116,8 @@ def line_groups(lines: DataFrame, threshold: int) -> DataFrame:
 
     def confirm(pairs: DataFrame) -> DataFrame:
         of = lambda name: compared.select(F.col("id").alias(name), F.col("line").alias(f"line_{name}"))
-        rows = pairs.join(of("a"), "a").join(of("b"), "b")
-        for _ in range(2):  # take off the common start, then the common end
-            rows = rows.withColumn("same", _common_start(F.col("line_a"), F.col("line_b"))).select("a", "b", *(
-                F.reverse(F.substring(F.col(c), F.col("same") + 1, F.length(c))).alias(c) for c in ("line_a", "line_b")))
-        return rows.where(within_edits(F.col("line_a"), F.col("line_b"), threshold)).select("a", "b")
+        return pairs.join(of("a"), "a").join(of("b"), "b").where(
+            within_edits(F.col("line_a"), F.col("line_b"), threshold)).select("a", "b")
 
     return linked_groups(buckets, compared.select("id", "detail"), counts_agree, confirm)
 
