@@ -48,9 +48,10 @@ class BytePairs:
         ) if self.special else None
         self.n_ids = 1 + max([*vocabulary.values(), *self.special.values()])
         to_byte = printable_bytes()
-        self.byte_ids = np.zeros(256, np.int64)
+        end = parsed["model"].get("end_of_word_suffix") or ""
+        self._byte_ids, self._last_ids = np.zeros(256, np.int64), np.zeros(256, np.int64)
         for char, byte in to_byte.items():
-            self.byte_ids[byte] = vocabulary[char]
+            self._byte_ids[byte], self._last_ids[byte] = vocabulary[char], vocabulary[char + end]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
         keys = np.array([vocabulary[a] * self.n_ids + vocabulary[b] for a, b in pairs], np.int64)
         self._rank_of = np.argsort(keys)
@@ -59,7 +60,7 @@ class BytePairs:
         # every id's bytes, end to end
         pieces = [b""] * self.n_ids
         for token, i in vocabulary.items():
-            pieces[i] = bytes(to_byte[c] for c in token)
+            pieces[i] = bytes(to_byte[c] for c in token.removesuffix(end)) + (b" " if end and token.endswith(end) else b"")
         for token, i in self.special.items():
             pieces[i] = token.encode()
         self._lengths = np.array([len(p) for p in pieces], np.int64)
@@ -74,9 +75,10 @@ class BytePairs:
 
     def merge_words(self, words: list[bytes]) -> list[np.ndarray]:
         """The ids of each word; none of the words may be empty."""
-        symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        data = np.frombuffer(b"".join(words), np.uint8)
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         ends = np.append(word[1:] != word[:-1], True)  # a word's last symbol has no pair
+        symbols = np.where(ends, self._last_ids[data], self._byte_ids[data])
         ranks = np.full(len(symbols), NONE)
         inner = np.flatnonzero(~ends)
         ranks[inner] = self._ranks(symbols[inner], symbols[inner + 1])
@@ -110,15 +112,16 @@ class BytePairs:
         ids = np.concatenate([s for _, s in done])[np.argsort(words_done, kind="stable")]
         return np.split(ids, np.cumsum(np.bincount(words_done, minlength=len(words)))[:-1])
 
-    def _split(self, text: str) -> list[str]:
+    def split(self, text: str, words: Callable[[str], list[str]] = WORD.findall) -> list[str]:
+        """The text's words, and the special tokens among them."""
         if self._special_text is None or not self._special_text.search(text):
-            return WORD.findall(text)
+            return words(text)
         parts = self._special_text.split(text)  # every second part is a special token
-        return [w for i, p in enumerate(parts) for w in ([p] if i % 2 else WORD.findall(p))]
+        return [w for i, p in enumerate(parts) for w in ([p] if i % 2 else words(p))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        split = [self._split(t) for t in texts]
+        split = [self.split(t) for t in texts]
         if len(self._words) > REMEMBERED:
             self._words.clear()
         if not self._words:
@@ -144,7 +147,7 @@ def load_pairs(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
-def _in_parts(texts: list[str]) -> Iterator[list[str]]:
+def in_parts(texts: list[str]) -> Iterator[list[str]]:
     """Runs of texts of about AT_ONCE characters."""
     start = size = 0
     for end, text in enumerate(texts, 1):
@@ -169,7 +172,7 @@ def bpe_codec(spark: SparkSession, tokenizer_file: str) -> tuple[Callable[[Colum
     def encode(texts: pd.Series) -> pd.Series:
         pairs = load_pairs(definition.value)
         return pd.Series([
-            ids for part in _in_parts([t or "" for t in texts]) for ids in pairs.encode(part)], dtype=object)
+            ids for part in in_parts([t or "" for t in texts]) for ids in pairs.encode(part)], dtype=object)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:

@@ -9,6 +9,7 @@ lengths of the pieces and of the matches add up to positions.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,8 @@ RULES = (
 CANDIDATES = Rule("random", r"[A-Za-z0-9_-]{20,}", 0, 20)
 #: Distinct characters of a candidate.
 ALPHABET = 64
+#: Pairs that the frequency of single characters counts for.
+PRIOR = 16
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,match:string>>"
 
@@ -84,8 +87,8 @@ def learn_ratios(labelled: DataFrame) -> Column:
     ``128 * a + b`` is the log-likelihood ratio of character ``b`` after ``a``,
     random against ordinary.
 
-    Each pair counts once more than it was seen.  Without random examples that
-    model is uniform, as random strings are.
+    Pairs seen rarely lean on how frequent their second character is.  Without random
+    examples that model is uniform, as random strings are.
     """
     pairs = labelled.where("string IS NOT NULL").select("random", F.explode(F.transform(
         F.sequence(F.lit(1), F.greatest(F.length("string") - 1, F.lit(1))),
@@ -94,12 +97,15 @@ def learn_ratios(labelled: DataFrame) -> Column:
         (r["random"], r["pair"]): r["n"]
         for r in pairs.where("pair RLIKE '^[A-Za-z0-9_-]{2}$'")
         .groupBy("random", "pair").agg(F.count(F.lit(1)).alias("n")).collect()}  # at most 2 * ALPHABET ** 2 rows
-    after: dict[tuple[bool, str], int] = {}
+    before, after, total = Counter(), Counter(), Counter()
     for (random, pair), n in counts.items():
-        after[random, pair[0]] = after.get((random, pair[0]), 0) + n
+        before[random, pair[0]] += n
+        after[random, pair[1]] += n
+        total[random] += n
 
     def log_p(random: bool, pair: str) -> float:
-        return math.log((counts.get((random, pair), 0) + 1) / (after.get((random, pair[0]), 0) + ALPHABET))
+        alone = (after[random, pair[1]] + 1) / (total[random] + ALPHABET)
+        return math.log((counts.get((random, pair), 0) + PRIOR * alone) / (before[random, pair[0]] + PRIOR))
 
     ratios = (log_p(True, chr(a) + chr(b)) - log_p(False, chr(a) + chr(b)) for a in range(128) for b in range(128))
     return F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")

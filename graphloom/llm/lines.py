@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.llm.links import linked_groups, shared_buckets
+from graphloom.llm.links import linked_groups
 from graphloom.llm.tables import saved
 
 #: Lines of fewer characters are left alone: too many of them are alike by chance.
@@ -26,7 +26,7 @@ LEAST_CHARS = 40
 #: Characters that are compared at once where two lines start alike.
 BLOCK = 16
 #: One edit changes the number of characters of each of these classes by one at most.
-CLASSES = ("aeiouy", "tnsrhl", "dcmpfg", " .,0123456789")
+CLASSES = ("aeiou", "tnsrhl", " .,0123456789")
 
 
 def segment_keys(line: Column, threshold: int) -> Column:
@@ -106,20 +106,23 @@ def within_edits(a: Column, b: Column, threshold: int) -> Column:
 def line_groups(lines: DataFrame, threshold: int) -> DataFrame:
     """``(id, component)`` of the lines ``(id, line)`` within the threshold of another one,
     directly or through others.  Rows of equal id are copies."""
-    buckets = shared_buckets(lines.select("id", F.explode(segment_keys(F.col("line"), threshold)).alias("bucket")))
-    compared = saved(
-        lines.join(buckets.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(["id"]).withColumn(
-            "detail", F.array(*(F.length(F.translate(F.lower("line"), c, "")) for c in CLASSES))), "compared-lines")
+    line = F.col("line")
+    rows = saved(lines.select(
+        "id", segment_keys(line, threshold).alias("keys"),
+        F.array(*(F.length(F.translate(line, c, "")) for c in CLASSES)).alias("detail")).distinct(), "segments")
+
+    def load(ids: DataFrame) -> DataFrame:
+        # the hint keeps the plan alike at every size
+        return lines.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]).withColumnRenamed("line", "content")
 
     def counts_agree(a: Column, b: Column) -> Column:
         return reduce(Column.__and__, (F.abs(a[i] - b[i]) <= threshold for i in range(len(CLASSES))))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        of = lambda name: compared.select(F.col("id").alias(name), F.col("line").alias(f"line_{name}"))
-        return pairs.join(of("a"), "a").join(of("b"), "b").where(
-            within_edits(F.col("line_a"), F.col("line_b"), threshold)).select("a", "b")
+        return pairs.where(within_edits(F.col("content_a"), F.col("content_b"), threshold)).select("a", "b")
 
-    return linked_groups(buckets, compared.select("id", "detail"), counts_agree, confirm)
+    n_keys = rows.select(F.max(F.size("keys"))).first()[0] or 1
+    return linked_groups(rows, load, counts_agree, confirm, rounds=(n_keys,))
 
 
 def repeated_lines(

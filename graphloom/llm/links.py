@@ -4,8 +4,8 @@ A near-duplicate join puts rows that may be alike into common buckets.  Comparin
 all pairs of a bucket costs the square of its size, and a group of copies can be a
 large part of all rows.  Groups only need enough links to hold together:
 
-1. Every row is compared with the smallest id of each of its buckets.  Confirmed
-   links give first groups; a large group of copies is now one.
+1. Every row is compared with one row of each of its buckets.  Confirmed links give
+   first groups; a large group of copies is now one.
 2. Pairs of a bucket that are in one group need no more comparing.  Where a bucket
    still holds several groups, the rows outside its largest one are compared with
    all rows of other groups.
@@ -23,49 +23,66 @@ from pyspark.sql import functions as F
 from graphloom.llm.tables import saved
 from graphloom.operators.components import connected_components
 
-Pairs = DataFrame  # (a, b)
 
-
-def shared_buckets(rows: DataFrame) -> DataFrame:
-    """``(bucket, id, pivot)`` for the distinct ``(bucket, id)`` rows of buckets with
-    more than one id; the pivot is the smallest."""
-    shared = rows.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
-    return saved(rows.join(shared.drop("last"), "bucket").distinct(), "buckets")
+def _mixed_buckets(rows: DataFrame) -> DataFrame:
+    """``(bucket, id, component, pivot)`` for the buckets that hold several components.
+    The pivot is a row of the smallest one."""
+    buckets = rows.groupBy("bucket").agg(
+        F.min_by("id", "component").alias("pivot"), F.min("component").alias("least"), F.max("component").alias("last"))
+    return saved(
+        rows.join(buckets.where("least < last"), "bucket").select("bucket", "id", "component", "pivot", "least"), "buckets")
 
 
 def linked_groups(
-    buckets: DataFrame, details: DataFrame, may_link: Callable[[Column, Column], Column],
-    confirm: Callable[[Pairs], Pairs],
+    rows: DataFrame, content: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column],
+    confirm: Callable[[DataFrame], DataFrame], rounds: tuple[int, ...],
 ) -> DataFrame:
     """``(id, component)`` of every id with a confirmed link; the component is the
     smallest id of the group.
 
-    ``buckets`` comes from ``shared_buckets``.  ``details`` has a ``detail`` for each
-    ``id``, and ``may_link`` turns those of a pair into a cheap test that no true link
-    fails.  ``confirm`` returns the true links of the pairs ``(a, b)`` it gets.
+    ``rows`` has one row for each ``id``, with the ``keys`` of its buckets and a
+    ``detail``.  ``may_link`` turns the details of a pair into a cheap test that no true
+    link fails.  ``content`` loads ``(id, content)`` for some ids, and ``confirm`` returns
+    the links ``(a, b)`` among pairs ``(a, b, content_a, content_b)``.
+
+    ``rounds`` says how many keys each round of comparisons uses; the last one must use
+    all.  If a first round uses few, groups of copies form before all their buckets
+    are laid out.
     """
-    spark = buckets.sparkSession
-    of = lambda name: details.select(F.col("id").alias(name), F.col("detail").alias(f"detail_{name}"))
-    stars = (
-        buckets.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-        .join(of("a"), "a").join(of("b"), "b").where(may_link(F.col("detail_a"), F.col("detail_b"))).select("a", "b"))
-    links = saved(confirm(stars), "star-links")
-    groups = saved(connected_components(spark, links.toDF("src", "dst")), "groups")
-
-    rows = buckets.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = (
-        rows.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
-        .where("groups > 1").drop("groups"))
-    open_rows = saved(rows.join(mixed, "bucket").join(details, "id"), "open-buckets")
-    left, right = open_rows.alias("l"), open_rows.where("component <> main").alias("r")
-    rest = left.join(right, [
+    spark = rows.sparkSession
+    groups = spark.createDataFrame([], "id long, component long")
+
+    def with_groups(df: DataFrame) -> DataFrame:
+        return df.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    def links(pairs: DataFrame, contents: DataFrame) -> DataFrame:
+        of = lambda name: contents.select(F.col("id").alias(name), F.col("content").alias(f"content_{name}"))
+        return saved(confirm(pairs.join(of("a"), "a").join(of("b"), "b")), "links")
+
+    def grown(new: DataFrame) -> DataFrame:
+        if new.isEmpty():
+            return groups
+        edges = new.toDF("src", "dst").unionByName(groups.toDF("src", "dst"))
+        return saved(connected_components(spark, edges), "groups")
+
+    for n_keys in rounds:
+        buckets = _mixed_buckets(
+            with_groups(rows).select("id", "component", F.explode(F.slice("keys", 1, n_keys)).alias("bucket")).distinct())
+        contents = saved(content(buckets.select("id").distinct()), "contents")
+        details = lambda name: rows.select(F.col("id").alias(name), F.col("detail").alias(f"detail_{name}"))
+        stars = buckets.where("component <> least").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+        likely = stars.join(details("a"), "a").join(details("b"), "b").where(may_link(F.col("detail_a"), F.col("detail_b")))
+        groups = grown(links(likely.select("a", "b"), contents))
+
+    left = with_groups(buckets.select("bucket", "id"))
+    sizes = left.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("bucket").agg(
+        F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
+    left = saved(left.join(main, "bucket").join(rows.select("id", "detail"), "id"), "open-buckets")
+    l, r = left.alias("l"), left.where("component <> main").alias("r")
+    rest = l.join(r, [
         F.col("l.bucket") == F.col("r.bucket"), F.col("l.component") != F.col("r.component"),
         (F.col("l.component") == F.col("l.main")) | (F.col("l.id") < F.col("r.id")),
         may_link(F.col("l.detail"), F.col("r.detail")),
     ]).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-    more = saved(confirm(rest), "more-links")
-    if more.isEmpty():
-        return groups
-    return connected_components(spark, more.toDF("src", "dst").unionByName(
-        groups.select(F.col("id").alias("src"), F.col("component").alias("dst"))))
+    return grown(links(rest, contents))

@@ -17,13 +17,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.llm.links import linked_groups, shared_buckets
+from graphloom.llm.links import linked_groups
 from graphloom.llm.tables import saved
 
 WORDS = 5
 #: With 25 bands of 5 samples, two sets of similarity 0.85 share no bucket once in
 #: two million pairs.
 BANDS, BAND_SIZE = 25, 5
+#: Bands by which groups of copies form first.
+FIRST_BANDS = 3
 SAMPLES = 128
 SKETCH_BITS = 512
 #: Sketches of sets of similarity 0.85 differ in 36 bits on average; more than this
@@ -107,7 +109,7 @@ def _few_bits_differ(a: Column, b: Column) -> Column:
 def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(t).tobytes() for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "content"])
 
 
 def near_duplicates(
@@ -131,10 +133,9 @@ def near_duplicates(
     members = saved(sets.join(classes, same, "left").select(
         "id", "n_shingles", F.coalesce("first", "id").alias("first"), "bands", "sketch"), "classes")
     firsts = members.where("id = first AND n_shingles > 0")
-    buckets = shared_buckets(firsts.select("id", F.explode("bands").alias("bucket")))
-    compared = saved(
-        texts.join(buckets.select("id").distinct(), "id", "left_semi").mapInArrow(_hash_texts, "id long, shingles binary"),
-        "compared")
+
+    def shingle_sets(ids: DataFrame) -> DataFrame:
+        return texts.join(ids, "id", "left_semi").mapInArrow(_hash_texts, "id long, content binary")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,11 +147,11 @@ def near_duplicates(
             yield batch.select([0, 1]).filter(pa.array(true, pa.bool_()))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        of = lambda name: compared.select(F.col("id").alias(name), F.col("shingles").alias(f"shingles_{name}"))
-        return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(
-            similar, "a long, b long")
+        return pairs.select("a", "b", "content_a", "content_b").mapInArrow(similar, "a long, b long")
 
-    groups = linked_groups(buckets, firsts.select("id", F.col("sketch").alias("detail")), _few_bits_differ, confirm)
+    groups = linked_groups(
+        firsts.select("id", F.col("bands").alias("keys"), F.col("sketch").alias("detail")),
+        shingle_sets, _few_bits_differ, confirm, rounds=(FIRST_BANDS, BANDS))
     return members.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first").alias("component_id"),
         F.col("id").eqNullSafe(F.coalesce("component", "first")).alias("kept"))

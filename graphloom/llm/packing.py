@@ -8,16 +8,19 @@ the first one that fits in a logarithmic number of steps.
 
 from __future__ import annotations
 
-import os
+import json
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-#: Words that a task remembers with their ids.
+from graphloom.llm.bpe import BytePairs, in_parts
+
+#: Strings that a task remembers with their ids.
 REMEMBERED = 400_000
 
 
@@ -57,26 +60,36 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 class WordIds:
-    """Token ids by a tokenizer that drops white space.  As no token of it spans
-    white space, a text's ids are those of its words, and each word is encoded
-    once."""
+    """Token ids by a lower-case BPE vocabulary with word ends.
+
+    No token of it spans white space, so a text's ids are those of its strings between
+    white space, and each string is split and merged once.
+    """
 
     def __init__(self, definition: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._words: dict[bytes, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        words = text.encode("utf-8", "replace").split()  # at ASCII white space
-        new = list(set(words).difference(self._words))
-        if new:
-            if len(self._words) > REMEMBERED:
-                self._words.clear()
-                new = list(set(words))
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self._words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-        return b"".join(map(self._words.__getitem__, words))
+        self._pairs = BytePairs(definition)
+        steps = json.loads(definition)["pre_tokenizer"]["pretokenizers"]
+        self._word = regex.compile(steps[0]["pattern"]["Regex"])
+        self._strings: dict[bytes, bytes] = {}
+
+    def _words(self, text: str) -> list[str]:
+        # the vocabulary has no final sigma of its own
+        return self._word.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        split = [t.encode("utf-8", "replace").split() for t in texts]  # at ASCII white space
+        if len(self._strings) > REMEMBERED:
+            self._strings.clear()
+        new = list(set().union(*split).difference(self._strings))
+        words = [self._pairs.split(s.decode(), self._words) for s in new]
+        special = self._pairs.special
+        distinct = [w for w in dict.fromkeys(w for ws in words for w in ws) if w not in special]
+        merged = self._pairs.merge_words([w.encode() for w in distinct]) if distinct else []
+        ids = {w: i.astype("<u4").tobytes() for w, i in zip(distinct, merged, strict=True)}
+        ids |= {w: np.array([i], "<u4").tobytes() for w, i in special.items()}
+        self._strings.update((s, b"".join([ids[w] for w in ws])) for s, ws in zip(new, words, strict=True))
+        return [b"".join(map(self._strings.__getitem__, s)) for s in split]
 
 
 @lru_cache(maxsize=2)
@@ -112,7 +125,7 @@ def pack_documents(
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "text"], kind="stable")
         words = load_words(definition.value)
-        ids = [words.encode(t or "") + end for t in group["text"]]
+        ids = [i + end for part in in_parts([t or "" for t in group["text"]]) for i in words.encode(part)]
         pieces = [
             (doc, start, min(capacity, len(x) // 4 - start), x[4 * start : 4 * (start + capacity)], len(x) // 4)
             for doc, x in zip(group["id"], ids, strict=True) for start in range(0, len(x) // 4, capacity)]
