@@ -144,6 +144,7 @@ def pattern_matches(
     matches of the other nodes.
     """
     rounds = RoundState(spark, "patterns", state_dir)
+    rounds.check_input(edges)
     resumed = rounds.latest()
     if resumed is None:
         cand = candidates(edges, labels, nodes, pedges)

@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from graphloom import workspace
 
@@ -46,11 +47,26 @@ class RoundState:
     _cached: list[DataFrame] = field(default_factory=list)
 
     def __post_init__(self) -> None:
+        self._may_resume = self.state_dir is not None
         if self.state_dir is None:
             self.state_dir = workspace.new_run_dir(self.spark, self.name)
         self.state_dir = self.state_dir.rstrip("/")
 
     # -- resume -----------------------------------------------------------
+    def check_input(self, rows: DataFrame) -> None:
+        """Refuse to go on from rounds that were computed from other rows."""
+        if not self._may_resume:
+            return
+        found = rows.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("hash")).first()
+        now, marker = f"{found['n']} {found['hash']}", f"{self.state_dir}/input"
+        before = workspace.read_marker(self.spark, marker)
+        if before is None:
+            workspace.write_marker(self.spark, marker, now)
+        elif before != now:
+            raise ValueError(f"{self.state_dir} holds rounds of {self.name} over other input; use a new folder")
+
     def latest(self) -> tuple[int, DataFrame] | None:
         """The latest completely saved round, if any: ``(round, state)``."""
         rounds = []

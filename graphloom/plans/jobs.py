@@ -11,6 +11,7 @@ from the last saved round and yields the same result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphloom import workspace
 from graphloom.operators import components, graph, paths, patterns, roads
@@ -115,13 +116,29 @@ def follower_pattern_match_job(spark: SparkSession, lines: DataFrame, nodes: Dat
     return _write(m, f"{out}/matches")
 
 
-def quarantine_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Malformed lines of every ingest under ``out_dir``."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/**/malformed").select(*L.MALFORMED_COLUMNS)
+def follower_text_files_job(spark: SparkSession, path: str, nodes: DataFrame, pedges: DataFrame,
+                            out_dir: str | None = None, modulus: int = 100) -> DataFrame:
+    """Component, PageRank and matched patterns of every account in a folder of follower
+    text files -> ``<out>/accounts (id, component, rank, patterns)``.
+
+    Lines are parsed once; everything else starts from the saved edge table.
+    """
+    out = _out(spark, out_dir, "follower-files")
+    edges = ingest_edges(spark, L.read_text_lines(spark, path), f"{out}/ingest").select("src", "dst")
+    _counts(spark, edges, out)
+    cc = components.connected_components(spark, edges, state_dir=f"{out}/rounds/components")
+    ranks = pagerank(spark, edges, state_dir=f"{out}/rounds/ranks")
+    labels = graph.label_by_modulo(graph.vertices_from_edges(edges), modulus)
+    matches = patterns.pattern_matches(spark, edges, labels, nodes, pedges, state_dir=f"{out}/rounds/patterns")
+    names = matches.groupBy("id").agg(F.sort_array(F.collect_set("pattern_name")).alias("patterns"))
+    accounts = cc.join(ranks, "id").join(names, "id", "left")
+    return _write(accounts.select(
+        "id", "component", "rank", F.coalesce("patterns", F.array().cast("array<string>")).alias("patterns")),
+        f"{out}/accounts")
 
 
 __all__ = [
     "ingest_edges", "ingest_arcs", "ingest_nodes", "ingest_labels",
     "follower_components_job", "follower_pagerank_job", "road_distance_job",
-    "follower_pattern_match_job", "quarantine_report",
+    "follower_pattern_match_job", "follower_text_files_job",
 ]

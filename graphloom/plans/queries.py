@@ -125,8 +125,8 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return cc.component_sizes(connected_components(spark, folder))
 
 
-def pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    return _pagerank(spark, T.follow_edges(spark, folder))
+def pagerank(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    return _pagerank(spark, T.follow_edges(spark, folder), state_dir=state_dir)
 
 
 def pagerank_normalized(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,10 +151,10 @@ def follower_hops_from_account(spark: SparkSession, folder: str) -> DataFrame:
     return paths.hop_distances(spark, edges, graph.vertices_from_edges(edges), 1)
 
 
-def incremental_components(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_components(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from graphloom.streaming.components import hourly_components
 
-    return hourly_components(spark, T.follow_rows(spark, folder))
+    return hourly_components(spark, T.follow_rows(spark, folder), out_dir=out_dir)
 
 
 # -- follow rows: maintenance ------------------------------------------------------
@@ -164,10 +164,10 @@ def follow_edges_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return follows.dedup_pairs(T.follow_rows(spark, folder))
 
 
-def follow_edges_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def follow_edges_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from graphloom.streaming.upsert import upsert_hourly
 
-    return upsert_hourly(spark, T.follow_rows(spark, folder))
+    return upsert_hourly(spark, T.follow_rows(spark, folder), out_dir=out_dir)
 
 
 def late_follow_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,9 +217,15 @@ def road_arc_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return failing
 
 
-def shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, kept, verts = _road(spark, folder)
-    return paths.shortest_paths(spark, kept, verts, 1)
+def shortest_paths(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Distances from junction 1.  Arcs without a usable weight are saved with their
+    reason, and counted by it, in ``set_aside`` and ``set_aside_counts`` of the run's folder."""
+    _, arcs, kept, verts = _road(spark, folder)
+    out = (state_dir or workspace.new_run_dir(spark, "shortest-paths")).rstrip("/")
+    unusable = roads.unusable_arcs(arcs)
+    unusable.write.mode("overwrite").parquet(f"{out}/set_aside")
+    unusable.groupBy("reason").count().write.mode("overwrite").parquet(f"{out}/set_aside_counts")
+    return paths.shortest_paths(spark, kept, verts, 1, state_dir=f"{out}/rounds")
 
 
 def shortest_paths_from_hubs(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,11 +252,6 @@ def road_components(spark: SparkSession, folder: str) -> DataFrame:
     return cc.connected_components(spark, arcs, roads.road_vertices(nodes, arcs))
 
 
-def shortest_paths_as_shipped(spark: SparkSession, folder: str) -> DataFrame:
-    return roads.shortest_paths_as_shipped(
-        spark, T.road_nodes(spark, folder), T.road_arcs(spark, folder), 1)
-
-
 def write_road_table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     arcs = T.road_arcs(spark, folder).where(F.col("weight").isNotNull())
     out = workspace.new_run_dir(spark, "road-roundtrip")
@@ -314,8 +315,8 @@ def pattern_refine(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.refine(edges, pedges, cand)
 
 
-def pattern_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return patterns.pattern_matches(spark, *_pattern_inputs(spark, folder))
+def pattern_matches(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    return patterns.pattern_matches(spark, *_pattern_inputs(spark, folder), state_dir=state_dir)
 
 
 def graph_simulation(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,32 +366,35 @@ def write_matches_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return text
 
 
-def pattern_refine_as_shipped(spark: SparkSession, folder: str) -> DataFrame:
-    from graphloom.operators.shipped import refine_as_shipped
-
-    return refine_as_shipped(spark, *_pattern_inputs(spark, folder))
+# -- delivered text files -------------------------------------------------------------
 
 
-# -- delivered text files -------------------------------------------------------------
+def _report_malformed(spark: SparkSession, malformed: DataFrame, out_dir: str | None) -> None:
+    malformed.write.mode("overwrite").parquet(
+        f"{(out_dir or workspace.new_run_dir(spark, 'read-lines')).rstrip('/')}/malformed")
 
 
-def read_edge_list(spark: SparkSession, folder: str) -> DataFrame:
-    parsed, _ = L.parse_edge_lines(T.raw_lines(spark, folder, "follows_"))
+def read_edge_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    parsed, malformed = L.parse_edge_lines(T.raw_lines(spark, folder, "follows_"))
+    _report_malformed(spark, malformed, out_dir)
     return parsed.select("src", "dst")
 
 
-def read_weighted_arcs(spark: SparkSession, folder: str) -> DataFrame:
-    parsed, _ = L.parse_arc_lines(T.raw_lines(spark, folder, "road_"))
+def read_weighted_arcs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    parsed, malformed = L.parse_arc_lines(T.raw_lines(spark, folder, "road_"))
+    _report_malformed(spark, malformed, out_dir)
     return parsed.select("src", "dst", "weight")
 
 
-def read_vertex_list(spark: SparkSession, folder: str) -> DataFrame:
-    parsed, _ = L.parse_node_lines(T.raw_lines(spark, folder, "nodes_"))
+def read_vertex_list(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    parsed, malformed = L.parse_node_lines(T.raw_lines(spark, folder, "nodes_"))
+    _report_malformed(spark, malformed, out_dir)
     return parsed.select("id")
 
 
-def read_vertex_labels(spark: SparkSession, folder: str) -> DataFrame:
-    parsed, _ = L.parse_label_lines(T.raw_lines(spark, folder, "labels_"))
+def read_vertex_labels(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    parsed, malformed = L.parse_label_lines(T.raw_lines(spark, folder, "labels_"))
+    _report_malformed(spark, malformed, out_dir)
     return parsed.select("id", "label")
 
 
@@ -410,65 +414,65 @@ def label_lines_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ingest_labels(spark, T.raw_lines(spark, folder, "labels_"))
 
 
-def follower_components_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.follower_components_job(spark, T.raw_lines(spark, folder, "follows_"))
+def follower_components_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return jobs.follower_components_job(spark, T.raw_lines(spark, folder, "follows_"), out_dir=out_dir)
 
 
-def follower_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.follower_pagerank_job(spark, T.raw_lines(spark, folder, "follows_"))
+def follower_pagerank_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return jobs.follower_pagerank_job(spark, T.raw_lines(spark, folder, "follows_"), out_dir=out_dir)
 
 
-def road_distance_job(spark: SparkSession, folder: str) -> DataFrame:
+def road_distance_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     return jobs.road_distance_job(
-        spark, T.raw_lines(spark, folder, "road_"), T.raw_lines(spark, folder, "nodes_"))
+        spark, T.raw_lines(spark, folder, "road_"), T.raw_lines(spark, folder, "nodes_"), out_dir=out_dir)
 
 
-def follower_pattern_match_job(spark: SparkSession, folder: str) -> DataFrame:
+def follower_pattern_match_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     return jobs.follower_pattern_match_job(
         spark, T.raw_lines(spark, folder, "follows_"),
-        T.pattern_nodes(spark, folder), T.pattern_edges(spark, folder))
+        T.pattern_nodes(spark, folder), T.pattern_edges(spark, folder), out_dir=out_dir)
 
 
 # -- streams ------------------------------------------------------------------------
 
 
 def _stream(spark: SparkSession, folder: str, name: str, columns: list[str]) -> DataFrame:
-    """A file stream over one delivered table (new files become new batches)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    """A file stream over one delivered table, a file or a folder of part files (new
+    files become new batches)."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
+        spark.readStream.schema(spark.read.parquet(path).schema)
+        .option("maxFilesPerTrigger", 64)
+        .parquet(path)
         .select(*columns)
     )
 
 
-def follow_stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+def follow_stream_daily_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from graphloom.streaming.follows import stream_daily_counts
 
     return stream_daily_counts(
-        spark, _stream(spark, folder, "follow_edges", ["src", "dst", "created_at", "loaded_at"]))
+        spark, _stream(spark, folder, "follow_edges", ["src", "dst", "created_at", "loaded_at"]), out_dir=out_dir)
 
 
-def follow_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def follow_stream_dedup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from graphloom.streaming.follows import stream_dedup
 
     return stream_dedup(
-        spark, _stream(spark, folder, "follow_edges", ["src", "dst", "created_at", "loaded_at"]))
+        spark, _stream(spark, folder, "follow_edges", ["src", "dst", "created_at", "loaded_at"]), out_dir=out_dir)
 
 
-def follow_lines_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def follow_lines_stream_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from graphloom.streaming.lines import stream_edge_lines
 
     lines = _stream(spark, folder, "raw_lines", ["line_id", "file", "line"]).where(
         F.col("file").startswith("follows_"))
-    return stream_edge_lines(spark, lines)
+    return stream_edge_lines(spark, lines, out_dir=out_dir)
 
 
-def road_lines_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def road_lines_stream_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     from graphloom.streaming.lines import stream_arc_lines
 
     lines = _stream(spark, folder, "raw_lines", ["line_id", "file", "line"]).where(
         F.col("file").startswith("road_"))
-    return stream_arc_lines(spark, lines)
+    return stream_arc_lines(spark, lines, out_dir=out_dir)

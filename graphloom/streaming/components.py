@@ -1,13 +1,11 @@
 """Connected components kept current as follow deliveries arrive.
 
-The component table ``(id, component)`` is versioned: each applied batch of
-deliveries writes ``<out>/table/version=<n>`` and appends its delivery hours
-to ``<out>/applied``.  A batch is merged by relabelling its edges with the
-current components, running components on that small label graph, and
-mapping every old label to its new, smaller one; old components are closed
-sets, so the result equals a full recomputation over all edges seen so far.
-Hours already recorded in ``<out>/applied`` are skipped, so a restart
-resumes after the last applied batch.
+A batch is merged by relabelling its edges with the current components, running
+components on that small label graph, and mapping every old label to its new,
+smaller one; old components are closed sets, so the result equals a full
+recomputation over all edges seen so far.  Each batch is committed as a version of
+the table (see :mod:`graphloom.streaming.versions`), so a restart resumes after the
+last committed batch.
 """
 
 from __future__ import annotations
@@ -18,22 +16,17 @@ from pyspark.sql import functions as F
 from graphloom import workspace
 from graphloom.operators.components import connected_components
 from graphloom.operators.graph import vertices_from_edges
+from graphloom.streaming.follows import run_available
+from graphloom.streaming.upsert import batch_numbers, hour_batches
+from graphloom.streaming.versions import VersionedTable
 
 
-def _latest_version(spark: SparkSession, out: str) -> int | None:
-    versions = [int(n.split("=")[1]) for n in workspace.list_dirs(spark, f"{out}/table")
-                if n.startswith("version=")
-                and workspace.path_exists(spark, f"{out}/table/{n}/_SUCCESS")]
-    return max(versions) if versions else None
+def component_table(spark: SparkSession, out: str) -> VersionedTable:
+    return VersionedTable(spark, f"{out}/components", "id bigint, component bigint")
 
 
-def apply_edge_batch(spark: SparkSession, out: str, edges: DataFrame, version: int) -> DataFrame:
-    """Merge one batch of ``(src, dst)`` edges into the component table."""
-    prev = _latest_version(spark, out)
-    if prev is None:
-        table = spark.createDataFrame([], "id bigint, component bigint")
-    else:
-        table = spark.read.parquet(f"{out}/table/version={prev}")
+def merge_edges(spark: SparkSession, table: DataFrame, edges: DataFrame) -> DataFrame:
+    """The component table after a batch of ``(src, dst)`` edges."""
     comp = table.select(F.col("id").alias("x"), F.col("component").alias("c"))
     labelled = (
         edges.select("src", "dst")
@@ -42,48 +35,32 @@ def apply_edge_batch(spark: SparkSession, out: str, edges: DataFrame, version: i
         .join(comp.withColumnRenamed("x", "dst"), "dst", "left")
         .select("src", F.coalesce("c", "dst").alias("dst"))
     )
-    relabel = connected_components(
-        spark, labelled, state_dir=f"{out}/rounds/version={version}")
+    relabel = connected_components(spark, labelled)
     old = table.join(relabel.select(F.col("id").alias("component"), F.col("component").alias("n")),
                      "component", "left").select(
         "id", F.coalesce("n", "component").alias("component"))
     new_ids = vertices_from_edges(edges).join(table.select("id"), "id", "left_anti")
     new = new_ids.join(relabel, "id")
-    path = f"{out}/table/version={version}"
-    old.unionByName(new).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def apply_deliveries(spark: SparkSession, rows: DataFrame, out: str, version: int) -> None:
-    """Apply follow rows not yet applied (by delivery hour) as one batch."""
-    applied_path = f"{out}/applied"
-    if workspace.path_exists(spark, applied_path):
-        rows = rows.join(spark.read.parquet(applied_path), "loaded_at", "left_anti")
-    rows = rows.persist()
-    if not rows.isEmpty():
-        apply_edge_batch(spark, out, rows.select("src", "dst"), version)
-        rows.select("loaded_at").distinct().write.mode("append").parquet(applied_path)
-    rows.unpersist()
+    return old.unionByName(new)
 
 
 def stream_components(spark: SparkSession, stream: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Keep the component table current over a stream of follow rows."""
-    from graphloom.streaming.follows import _run
+    """Keep the component table current over a stream of follow rows.
 
+    Every micro-batch is one version, whatever hours its rows belong to; a batch
+    that is replayed after its commit is skipped.
+    """
     out = (out_dir or workspace.new_run_dir(spark, "stream-components")).rstrip("/")
+    table = component_table(spark, out)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_deliveries(spark, batch.select("src", "dst", "loaded_at"), out, batch_id)
+        if batch_id not in table.versions():
+            batch = batch.select("src", "dst", "loaded_at").persist()
+            table.commit(batch_id, merge_edges(spark, table.current(), batch), batch)
+            batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
-    return current_components(spark, out)
-
-
-def current_components(spark: SparkSession, out: str) -> DataFrame:
-    v = _latest_version(spark, out)
-    if v is None:
-        return spark.createDataFrame([], "id bigint, component bigint")
-    return spark.read.parquet(f"{out}/table/version={v}")
+    run_available(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
+    return table.current()
 
 
 def hourly_components(
@@ -95,15 +72,12 @@ def hourly_components(
 
     Rerunning with the same ``out_dir`` skips the batches already applied.
     """
-    from graphloom.streaming.upsert import batch_numbers, hour_batches
-
-    out = (out_dir or workspace.new_run_dir(spark, "hourly-components")).rstrip("/")
-    keyed = hour_batches(rows.select("src", "dst", "loaded_at"), hours_per_batch).persist()
-    version = (_latest_version(spark, out) or 0) + 1
+    table = component_table(spark, (out_dir or workspace.new_run_dir(spark, "hourly-components")).rstrip("/"))
+    keyed = hour_batches(rows.select("src", "dst", "loaded_at"), hours_per_batch)
     for b in batch_numbers(keyed):
-        before = version
-        apply_deliveries(spark, keyed.where(F.col("_batch") == b).drop("_batch"), out, version)
-        if _latest_version(spark, out) == before:
-            version += 1
-    keyed.unpersist()
-    return current_components(spark, out)
+        new = table.without_applied(keyed.where(F.col("_batch") == b).drop("_batch")).persist()
+        if not new.isEmpty():
+            done = table.versions()
+            table.commit(done[-1] + 1 if done else 1, merge_edges(spark, table.current(), new), new)
+        new.unpersist()
+    return table.current()

@@ -1,7 +1,7 @@
 """Streaming daily follow counts and exact-repeat removal.
 
-Input is a stream of follow rows ``(src, dst, created_at, loaded_at)``
-arriving in ``loaded_at`` order.
+Input is a stream of follow rows ``(src, dst, created_at, loaded_at)``, in any order
+and split over files in any way.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from graphloom import workspace
 ROW_KEY = ["src", "dst", "created_at", "loaded_at"]
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -58,7 +58,7 @@ def stream_daily_counts(
          .parquet(f"{out}/pairs/batch={batch_id}"))
         tagged.unpersist()
 
-    _run(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
     return daily_counts_from_parts(spark, out)
 
 
@@ -69,20 +69,37 @@ def daily_counts_from_parts(spark: SparkSession, out_dir: str) -> DataFrame:
         F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_pairs"))
 
 
-def stream_dedup(spark: SparkSession, stream: DataFrame, out_dir: str | None = None,
-                 delay: str = "1 hour") -> DataFrame:
-    """Emit each distinct delivery once (rows equal in all four columns).
+def append_new(batch: DataFrame, batch_id: int, path: str, part: str, key: list[str]) -> None:
+    """Append the rows of a micro-batch whose ``key`` earlier batches haven't stored.
 
-    Deduplication keys include ``loaded_at``, which is also the watermark
-    column, so streaming state for a key is dropped once the watermark
-    passes it.  The Parquet file sink's commit log makes the output
-    exactly-once across restarts.
+    ``part`` names a column that is a function of the key; stored rows are laid out by
+    it, so only the parts that the batch touches are read.  A replayed batch is compared
+    with earlier ones only, and overwrites what it wrote.
+    """
+    spark = batch.sparkSession
+    new = batch.dropDuplicates(key)
+    earlier = [
+        f"{path}/{name}" for name in workspace.list_dirs(spark, path)
+        if name.startswith("batch=") and int(name.split("=")[1]) < batch_id]
+    if earlier:
+        stored = spark.read.schema(batch.schema).option("basePath", path).parquet(*earlier).alias("s")
+        n = new.alias("n")
+        new = n.join(
+            stored, [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in dict.fromkeys([part, *key])], "left_anti")
+    new.write.mode("overwrite").partitionBy(part).parquet(f"{path}/batch={batch_id}")
+
+
+def stream_dedup(spark: SparkSession, stream: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Emit each distinct delivery once (rows equal in all four columns, nulls equal).
+
+    New rows are compared with the stored ones of the same delivery day.  There is no
+    watermark, so files may arrive in any order, and no state grows in the stream.
     """
     out = (out_dir or workspace.new_run_dir(spark, "stream-dedup")).rstrip("/")
-    # the watermark needs a TIMESTAMP column; it is a function of loaded_at,
-    # so adding it to the key does not change which rows are equal
-    timed = stream.withColumn("_event", F.col("loaded_at").cast("timestamp"))
-    deduped = timed.withWatermark("_event", delay).dropDuplicates([*ROW_KEY, "_event"])
-    _run(deduped.select(*ROW_KEY).writeStream.format("parquet").option(
-        "path", f"{out}/rows"), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/rows")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*ROW_KEY).withColumn("day", F.to_date("loaded_at"))
+        append_new(rows, batch_id, f"{out}/rows", "day", ROW_KEY)
+
+    run_available(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/rows").select(*ROW_KEY)

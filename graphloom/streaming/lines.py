@@ -1,10 +1,10 @@
 """Streaming ingest of delivered text lines into typed tables.
 
 Lines may arrive in any order and the same line may be delivered twice under
-its ``line_id``.  The stream is deduplicated on ``line_id`` (streaming state),
-parsed with the same rules as the batch readers, and each micro-batch's valid
-and malformed rows are written to folders keyed by the batch id, so a replay
-after a restart overwrites instead of appending twice.
+its ``line_id``.  Valid and malformed rows are written to folders keyed by the batch
+id and by ranges of line ids.  A new line is compared with the stored ones of its
+range, so the stream itself keeps no state; a replay after a restart overwrites
+instead of appending twice.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graphloom import workspace
 from graphloom.sources import lines as L
-from graphloom.streaming.follows import _run
+from graphloom.streaming.follows import append_new, run_available
+
+#: Line ids stored together.
+LINES_PER_RANGE = 10_000_000
 
 
 def stream_ingest(
@@ -30,17 +34,14 @@ def stream_ingest(
     returns the typed table over all committed batches.
     """
     out = (out_dir or workspace.new_run_dir(spark, "stream-ingest")).rstrip("/")
-    unique = stream.dropDuplicates(["line_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        parsed, bad = parser(batch)
-        parsed.write.mode("overwrite").parquet(f"{out}/table/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{out}/malformed/batch={batch_id}")
-        batch.unpersist()
-
-    _run(unique.writeStream.foreachBatch(apply), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table").drop("batch")
+        for rows, name in zip(parser(batch), ("table", "malformed"), strict=True):
+            ranged = rows.withColumn("range", F.floor(F.col("line_id") / LINES_PER_RANGE))
+            append_new(ranged, batch_id, f"{out}/{name}", "range", ["line_id"])
+
+    run_available(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table").drop("batch", "range")
 
 
 def stream_edge_lines(spark: SparkSession, stream: DataFrame, out_dir: str | None = None):

@@ -8,10 +8,10 @@ and last times take the lesser and greater non-NULL value.  The merge is
 associative and commutative per key, so applying consecutive delivery hours
 together equals applying them one hour at a time.
 
-Each applied batch writes ``<out>/table/version=<n>`` and records its
-delivery hours in ``<out>/applied``; rows of recorded hours are skipped, so
-re-applying a batch changes nothing and a restart resumes after the last
-applied batch.
+Each batch is committed as a version of the table together with its delivery
+hours (see :mod:`graphloom.streaming.versions`); rows of committed hours are
+skipped, so re-applying a batch changes nothing and a restart resumes after the
+last committed batch.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from graphloom import workspace
 from graphloom.operators.follows import PAIR_COLUMNS, pair_aggs
-from graphloom.streaming.components import _latest_version
+from graphloom.streaming.versions import VersionedTable
 
 
 def merge_pairs(table: DataFrame, batch: DataFrame) -> DataFrame:
@@ -38,36 +38,21 @@ def merge_pairs(table: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(spark: SparkSession, out: str, rows: DataFrame, version: int) -> bool:
-    """Upsert the not-yet-applied hours of ``rows``; False when nothing is new."""
-    applied_path = f"{out}/applied"
-    if workspace.path_exists(spark, applied_path):
-        rows = rows.join(spark.read.parquet(applied_path), "loaded_at", "left_anti")
-    rows = rows.persist()
-    try:
-        if rows.isEmpty():
-            return False
-        prev = _latest_version(spark, out)
-        batch = rows.groupBy("src", "dst").agg(*pair_aggs())
-        if prev is None:
-            merged = batch
-        else:
-            merged = merge_pairs(spark.read.parquet(f"{out}/table/version={prev}"), batch)
-        merged.select(*PAIR_COLUMNS).write.mode("overwrite").parquet(
-            f"{out}/table/version={version}")
-        rows.select("loaded_at").distinct().write.mode("append").parquet(applied_path)
-        return True
-    finally:
-        rows.unpersist()
-
-
-def current_table(spark: SparkSession, out: str) -> DataFrame:
-    v = _latest_version(spark, out)
-    if v is None:
-        return spark.createDataFrame(
-            [], "src bigint, dst bigint, n_rows bigint, first_created_at timestamp_ntz, "
-                "last_created_at timestamp_ntz, last_loaded_at timestamp_ntz")
-    return spark.read.parquet(f"{out}/table/version={v}")
+def pair_table(spark: SparkSession, out: str) -> VersionedTable:
+    return VersionedTable(
+        spark, f"{out}/pairs", "src bigint, dst bigint, n_rows bigint, first_created_at timestamp_ntz, "
+        "last_created_at timestamp_ntz, last_loaded_at timestamp_ntz")
+
+
+def apply_batch(table: VersionedTable, rows: DataFrame) -> None:
+    """Upsert the hours of ``rows`` that aren't applied yet."""
+    rows = table.without_applied(rows).persist()
+    if not rows.isEmpty():
+        done = table.versions()
+        batch = rows.groupBy("src", "dst").agg(*pair_aggs()).select(*PAIR_COLUMNS)
+        merged = merge_pairs(table.current(), batch) if done else batch
+        table.commit(done[-1] + 1 if done else 1, merged.select(*PAIR_COLUMNS), rows)
+    rows.unpersist()
 
 
 def upsert_hourly(
@@ -80,14 +65,11 @@ def upsert_hourly(
     Batch boundaries are whole hours aligned to the epoch, so a rerun with
     the same ``out_dir`` sees the same batches and skips the applied ones.
     """
-    out = (out_dir or workspace.new_run_dir(spark, "pair-upsert")).rstrip("/")
-    keyed = hour_batches(rows, hours_per_batch).persist()
-    version = (_latest_version(spark, out) or 0) + 1
+    table = pair_table(spark, (out_dir or workspace.new_run_dir(spark, "pair-upsert")).rstrip("/"))
+    keyed = hour_batches(rows, hours_per_batch)
     for b in batch_numbers(keyed):
-        if apply_batch(spark, out, keyed.where(F.col("_batch") == b).drop("_batch"), version):
-            version += 1
-    keyed.unpersist()
-    return current_table(spark, out)
+        apply_batch(table, keyed.where(F.col("_batch") == b).drop("_batch"))
+    return table.current()
 
 
 def hour_batches(rows: DataFrame, hours_per_batch: int) -> DataFrame:

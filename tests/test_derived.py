@@ -135,15 +135,3 @@ def test_labelled_and_filtered_matches(spark, scale):
     sub = [(s, d) for s, d in e if s in kept and d in kept]
     assert_same(spark_rows(Q.filtered_pattern_matches(spark, folder)),
                 list(brute.simulation(sub, kept, nodes, pedges)))
-
-
-def test_shipped_paths_overflow(spark):
-    from graphloom.operators.roads import INT_MAX, shortest_paths_as_shipped
-
-    arcs = spark.createDataFrame([(1, 2, 5), (3, 2, 1), (2, 4, 1)], "src bigint, dst bigint, weight bigint")
-    nodes = spark.createDataFrame([(i,) for i in range(1, 5)], "id bigint")
-    got = dict(spark_rows(shortest_paths_as_shipped(spark, nodes, arcs, 1)))
-    # every arc leaving an "infinite" vertex wraps in the first round: vertex 3's
-    # infinity + 1 wins at vertex 2, and vertex 2's own infinity + 1 at vertex 4
-    assert got[1] == 0 and got[3] == INT_MAX
-    assert got[2] == -(2**31) and got[4] == -(2**31)

@@ -94,8 +94,47 @@ def test_upsert_reapply_changes_nothing(spark, sf001):
     assert_same(first, spark_rows(Q.follow_edges_dedup(spark, sf001)))
 
 
-def test_shipped_refine_keeps_at_least_the_exact_round(spark, sf001):
-    shipped = set(spark_rows(Q.pattern_refine_as_shipped(spark, sf001)))
-    exact = set(spark_rows(Q.pattern_refine(spark, sf001)))
-    cand = set(spark_rows(Q.pattern_candidates(spark, sf001)))
-    assert exact <= shipped <= cand
+def test_upsert_stopped_between_table_and_commit(spark, sf001, monkeypatch):
+    from graphloom import workspace
+
+    out, write = _state_dir(), workspace.write_marker
+    monkeypatch.setattr(workspace, "write_marker", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+    with pytest.raises(KeyboardInterrupt):
+        Q.follow_edges_upsert(spark, sf001, out_dir=out)
+    monkeypatch.setattr(workspace, "write_marker", write)
+    again = Q.follow_edges_upsert(spark, sf001, out_dir=out)
+    assert_same(spark_rows(again), spark_rows(Q.follow_edges_dedup(spark, sf001)))
+
+
+def test_changed_input_is_refused(spark):
+    state = _state_dir()
+    edges = spark.createDataFrame([(1, 2), (3, 4)], "src bigint, dst bigint")
+    cc.connected_components(spark, edges, state_dir=state).count()
+    with pytest.raises(ValueError, match="other input"):
+        cc.connected_components(spark, edges.union(spark.createDataFrame([(2, 3)], edges.schema)), state_dir=state)
+
+
+def test_queries_save_what_they_set_aside(spark, sf001):
+    out = _state_dir()
+    first = spark_rows(Q.shortest_paths(spark, sf001, state_dir=out))
+    assert_same(spark_rows(Q.shortest_paths(spark, sf001, state_dir=out)), first)
+    arcs = T.road_arcs(spark, sf001).where("weight IS NULL OR weight < 0").count()
+    assert spark.read.parquet(f"{out}/set_aside").count() == arcs
+    assert sum(r["count"] for r in spark.read.parquet(f"{out}/set_aside_counts").collect()) == arcs
+    Q.read_edge_list(spark, sf001, out_dir=out).count()
+    bad = spark.read.parquet(f"{out}/malformed")
+    assert bad.count() > 0 and bad.where("line_id IS NULL").count() == 0
+
+
+def test_text_files_job_equals_the_single_jobs(spark, tmp_path):
+    from graphloom.plans import jobs
+
+    # made-up follower files: a carriage return, a comment and a malformed line
+    (tmp_path / "a.tsv").write_bytes(b"1\t2\r\n2\t1\n# x\nbad\n")
+    (tmp_path / "b.tsv").write_bytes(b"5\t6\n")
+    nodes = spark.createDataFrame([("p", 1, 1)], "pattern_name string, pattern_id bigint, label bigint")
+    pedges = spark.createDataFrame([], "pattern_name string, pattern_src bigint, pattern_dst bigint")
+    out = _state_dir()
+    rows = {r["id"]: r for r in jobs.follower_text_files_job(spark, str(tmp_path), nodes, pedges, out).collect()}
+    assert {i: (r["component"], r["patterns"]) for i, r in rows.items()} == {1: (1, ["p"]), 2: (1, []), 5: (5, []), 6: (5, [])}
+    assert [r["line"] for r in spark.read.parquet(f"{out}/ingest/malformed").collect()] == ["bad"]

@@ -7,7 +7,9 @@ import tempfile
 
 import duckdb
 
+from graphloom.plans import queries as Q
 from graphloom.plans.reference import reference_sql
+from graphloom.streaming.components import stream_components
 from graphloom.streaming.follows import stream_daily_counts, stream_dedup
 from graphloom.streaming.lines import stream_edge_lines
 from tests.compare import assert_same, duckdb_rows, spark_rows
@@ -90,3 +92,39 @@ def test_line_ingest_drops_redelivered_lines(spark):
     got = spark_rows(stream_edge_lines(spark, stream, out))
     assert sorted(got) == [(1, 1, 2), (2, 3, 4)]
     assert [r[0] for r in spark.read.parquet(f"{out}/malformed").select("line_id").collect()] == [3]
+
+
+def _overlapping(spark, folder, target):
+    """A table as a folder of four part files whose delivery times overlap."""
+    rows = spark.read.parquet(f"{folder}/follow_edges.parquet")
+    path = os.path.join(target, "follow_edges.parquet")
+    rows.repartition(4).write.parquet(path)
+    return path
+
+
+def test_streams_lose_nothing_on_overlapping_files(spark, sf001):
+    base = tempfile.mkdtemp(prefix="graphloom-stream-")
+    _overlapping(spark, sf001, base)
+    for query in (Q.follow_stream_dedup, Q.follow_stream_daily_counts):
+        expected = duckdb_rows(sf001, reference_sql()[query.__name__])
+        out = os.path.join(base, query.__name__)
+        assert_same(spark_rows(query(spark, base)), expected, query.__name__)
+        assert_same(spark_rows(query(spark, base, out_dir=out)), expected, query.__name__)
+        assert_same(spark_rows(query(spark, base, out_dir=out)), expected, "after a restart")
+
+
+def test_dedup_over_many_small_batches_in_any_order(spark, sf001):
+    base = tempfile.mkdtemp(prefix="graphloom-stream-")
+    path = _overlapping(spark, sf001, base)
+    got = stream_dedup(spark, _stream(spark, path), os.path.join(base, "out"))
+    assert_same(spark_rows(got), duckdb_rows(sf001, reference_sql()["follow_stream_dedup"]), "dedup")
+
+
+def test_component_stream_takes_hours_split_over_batches(spark):
+    base = tempfile.mkdtemp(prefix="graphloom-stream-")
+    for i, pair in enumerate(((1, 2), (3, 4), (2, 3))):
+        spark.createDataFrame([pair], "src bigint, dst bigint").selectExpr(
+            "*", "TIMESTAMP_NTZ'2026-01-01 00:00:00' AS created_at", "TIMESTAMP_NTZ'2026-01-01 01:00:00' AS loaded_at"
+        ).write.parquet(os.path.join(base, "in", str(i)))
+    got = stream_components(spark, _stream(spark, os.path.join(base, "in")), os.path.join(base, "out"))
+    assert sorted(spark_rows(got)) == [(i, 1) for i in (1, 2, 3, 4)]
