@@ -118,11 +118,8 @@ def line_groups(lines: DataFrame, threshold: int) -> DataFrame:
     def counts_agree(a: Column, b: Column) -> Column:
         return reduce(Column.__and__, (F.abs(a[i] - b[i]) <= threshold for i in range(len(CLASSES))))
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        return pairs.where(within_edits(F.col("content_a"), F.col("content_b"), threshold)).select("a", "b")
-
     n_keys = rows.select(F.max(F.size("keys"))).first()[0] or 1
-    return linked_groups(rows, load, counts_agree, confirm, rounds=(n_keys,))
+    return linked_groups(rows, load, counts_agree, lambda a, b: within_edits(a, b, threshold), rounds=(n_keys,))
 
 
 def repeated_lines(

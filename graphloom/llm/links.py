@@ -35,15 +35,15 @@ def _mixed_buckets(rows: DataFrame) -> DataFrame:
 
 def linked_groups(
     rows: DataFrame, content: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column],
-    confirm: Callable[[DataFrame], DataFrame], rounds: tuple[int, ...],
+    linked: Callable[[Column, Column], Column], rounds: tuple[int, ...],
 ) -> DataFrame:
-    """``(id, component)`` of every id with a confirmed link; the component is the
-    smallest id of the group.
+    """``(id, component)`` of every id with a true link; the component is the smallest
+    id of the group.
 
     ``rows`` has one row for each ``id``, with the ``keys`` of its buckets and a
     ``detail``.  ``may_link`` turns the details of a pair into a cheap test that no true
-    link fails.  ``content`` loads ``(id, content)`` for some ids, and ``confirm`` returns
-    the links ``(a, b)`` among pairs ``(a, b, content_a, content_b)``.
+    link fails.  ``content`` loads ``(id, content)`` for some ids, and ``linked`` turns the
+    contents of a pair into the exact test.
 
     ``rounds`` says how many keys each round of comparisons uses; the last one must use
     all.  If a first round uses few, groups of copies form before all their buckets
@@ -57,7 +57,8 @@ def linked_groups(
 
     def links(pairs: DataFrame, contents: DataFrame) -> DataFrame:
         of = lambda name: contents.select(F.col("id").alias(name), F.col("content").alias(f"content_{name}"))
-        return saved(confirm(pairs.join(of("a"), "a").join(of("b"), "b")), "links")
+        found = pairs.join(of("a"), "a").join(of("b"), "b").where(linked(F.col("content_a"), F.col("content_b")))
+        return saved(found.select("a", "b"), "links")
 
     def grown(new: DataFrame) -> DataFrame:
         if new.isEmpty():
@@ -78,11 +79,17 @@ def linked_groups(
     sizes = left.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("bucket").agg(
         F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
-    left = saved(left.join(main, "bucket").join(rows.select("id", "detail"), "id"), "open-buckets")
-    l, r = left.alias("l"), left.where("component <> main").alias("r")
+    left = saved(left.join(main, "bucket").join(rows, "id"), "open-buckets")
+    l = left.join(contents, "id").alias("l")
+    r = left.where("component <> main").join(contents, "id").alias("r")
+    # the exact test is part of the join, which so yields links only; a pair is tested in
+    # the least bucket that it shares
     rest = l.join(r, [
-        F.col("l.bucket") == F.col("r.bucket"), F.col("l.component") != F.col("r.component"),
-        (F.col("l.component") == F.col("l.main")) | (F.col("l.id") < F.col("r.id")),
-        may_link(F.col("l.detail"), F.col("r.detail")),
-    ]).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-    return grown(links(rest, contents))
+        F.col("l.bucket") == F.col("r.bucket"),
+        (F.col("l.component") != F.col("r.component"))
+        & ((F.col("l.component") == F.col("l.main")) | (F.col("l.id") < F.col("r.id")))
+        & may_link(F.col("l.detail"), F.col("r.detail"))
+        & (F.array_min(F.array_intersect("l.keys", "r.keys")) == F.col("l.bucket"))
+        & linked(F.col("l.content"), F.col("r.content")),
+    ]).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+    return grown(saved(rest, "links"))

@@ -108,8 +108,8 @@ def _few_bits_differ(a: Column, b: Column) -> Column:
 
 def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingles(t).tobytes() for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "content"])
+        sets = [shingles(t).view(np.int64) for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "content"])
 
 
 def near_duplicates(
@@ -135,23 +135,15 @@ def near_duplicates(
     firsts = members.where("id = first AND n_shingles > 0")
 
     def shingle_sets(ids: DataFrame) -> DataFrame:
-        return texts.join(ids, "id", "left_semi").mapInArrow(_hash_texts, "id long, content binary")
+        return texts.join(ids, "id", "left_semi").mapInArrow(_hash_texts, "id long, content array<long>")
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            true = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                both = (len(x) + len(y)) // 8
-                union = len(np.unique(np.frombuffer(x + y, np.uint64)))
-                true.append(100 * (both - union) >= percent * union)
-            yield batch.select([0, 1]).filter(pa.array(true, pa.bool_()))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        return pairs.select("a", "b", "content_a", "content_b").mapInArrow(similar, "a long, b long")
+    def similar(a: Column, b: Column) -> Column:
+        both = F.size(F.array_intersect(a, b))
+        return both * (100 + percent) >= (F.size(a) + F.size(b)) * percent
 
     groups = linked_groups(
         firsts.select("id", F.col("bands").alias("keys"), F.col("sketch").alias("detail")),
-        shingle_sets, _few_bits_differ, confirm, rounds=(FIRST_BANDS, BANDS))
+        shingle_sets, _few_bits_differ, similar, rounds=(FIRST_BANDS, BANDS))
     return members.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first").alias("component_id"),
         F.col("id").eqNullSafe(F.coalesce("component", "first")).alias("kept"))
