@@ -106,14 +106,13 @@ def within_edits(a: Column, b: Column, threshold: int) -> Column:
 def line_groups(lines: DataFrame, threshold: int) -> DataFrame:
     """``(id, component)`` of the lines ``(id, line)`` within the threshold of another one,
     directly or through others.  Rows of equal id are copies."""
-    line = F.col("line")
-    rows = saved(lines.select(
-        "id", segment_keys(line, threshold).alias("keys"),
-        F.array(*(F.length(F.translate(line, c, "")) for c in CLASSES)).alias("detail")).distinct(), "segments")
+    rows = saved(lines.select("id", segment_keys(F.col("line"), threshold).alias("keys")).distinct(), "segments")
 
     def load(ids: DataFrame) -> DataFrame:
         # the hint keeps the plan alike at every size
-        return lines.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]).withColumnRenamed("line", "content")
+        found = lines.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+        counts = F.array(*(F.length(F.translate("line", c, "")) for c in CLASSES))
+        return found.select("id", F.col("line").alias("content"), counts.alias("detail"))
 
     def counts_agree(a: Column, b: Column) -> Column:
         return reduce(Column.__and__, (F.abs(a[i] - b[i]) <= threshold for i in range(len(CLASSES))))

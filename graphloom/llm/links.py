@@ -40,10 +40,10 @@ def linked_groups(
     """``(id, component)`` of every id with a true link; the component is the smallest
     id of the group.
 
-    ``rows`` has one row for each ``id``, with the ``keys`` of its buckets and a
-    ``detail``.  ``may_link`` turns the details of a pair into a cheap test that no true
-    link fails.  ``content`` loads ``(id, content)`` for some ids, and ``linked`` turns the
-    contents of a pair into the exact test.
+    ``rows`` has one row for each ``id``, with the ``keys`` of its buckets.  ``content``
+    loads ``(id, content, detail)`` for some ids.  ``may_link`` turns the details of a pair
+    into a cheap test that no true link fails, and ``linked`` the contents into the exact
+    test.
 
     ``rounds`` says how many keys each round of comparisons uses; the last one must use
     all.  If a first round uses few, groups of copies form before all their buckets
@@ -70,7 +70,7 @@ def linked_groups(
         buckets = _mixed_buckets(
             with_groups(rows).select("id", "component", F.explode(F.slice("keys", 1, n_keys)).alias("bucket")).distinct())
         contents = saved(content(buckets.select("id").distinct()), "contents")
-        details = lambda name: rows.select(F.col("id").alias(name), F.col("detail").alias(f"detail_{name}"))
+        details = lambda name: contents.select(F.col("id").alias(name), F.col("detail").alias(f"detail_{name}"))
         stars = buckets.where("component <> least").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
         likely = stars.join(details("a"), "a").join(details("b"), "b").where(may_link(F.col("detail_a"), F.col("detail_b")))
         groups = grown(links(likely.select("a", "b"), contents))

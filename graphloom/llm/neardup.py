@@ -109,7 +109,8 @@ def _few_bits_differ(a: Column, b: Column) -> Column:
 def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingles(t).view(np.int64) for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "content"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sets, pa.list_(pa.int64())), batch.column(2)], ["id", "content", "detail"])
 
 
 def near_duplicates(
@@ -135,15 +136,17 @@ def near_duplicates(
     firsts = members.where("id = first AND n_shingles > 0")
 
     def shingle_sets(ids: DataFrame) -> DataFrame:
-        return texts.join(ids, "id", "left_semi").mapInArrow(_hash_texts, "id long, content array<long>")
+        sketches = firsts.select("id", "sketch").join(ids, "id", "left_semi")
+        return texts.join(sketches, "id").select("id", "text", "sketch").mapInArrow(
+            _hash_texts, "id long, content array<long>, detail array<long>")
 
     def similar(a: Column, b: Column) -> Column:
         both = F.size(F.array_intersect(a, b))
         return both * (100 + percent) >= (F.size(a) + F.size(b)) * percent
 
     groups = linked_groups(
-        firsts.select("id", F.col("bands").alias("keys"), F.col("sketch").alias("detail")),
-        shingle_sets, _few_bits_differ, similar, rounds=(FIRST_BANDS, BANDS))
+        firsts.select("id", F.col("bands").alias("keys")), shingle_sets, _few_bits_differ, similar,
+        rounds=(FIRST_BANDS, BANDS))
     return members.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first").alias("component_id"),
         F.col("id").eqNullSafe(F.coalesce("component", "first")).alias("kept"))
