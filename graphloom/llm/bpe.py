@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -73,8 +74,9 @@ class BytePairs:
         at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
         return np.where(self._keys[at] == keys, self._rank_of[at], NONE)
 
-    def merge_words(self, words: list[bytes]) -> list[np.ndarray]:
-        """The ids of each word; none of the words may be empty."""
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, as little-endian unsigned 32-bit integers; none of the
+        words may be empty."""
         data = np.frombuffer(b"".join(words), np.uint8)
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         ends = np.append(word[1:] != word[:-1], True)  # a word's last symbol has no pair
@@ -109,8 +111,9 @@ class BytePairs:
             again = np.flatnonzero(stale & ~ends)
             ranks[again] = self._ranks(symbols[again], symbols[again + 1])
         words_done = np.concatenate([w for w, _ in done])
-        ids = np.concatenate([s for _, s in done])[np.argsort(words_done, kind="stable")]
-        return np.split(ids, np.cumsum(np.bincount(words_done, minlength=len(words)))[:-1])
+        ids = np.concatenate([s for _, s in done])[np.argsort(words_done, kind="stable")].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(words_done, minlength=len(words)))).tolist()
+        return [ids[start:end] for start, end in pairwise([0, *ends])]
 
     def split(self, text: str, words: Callable[[str], list[str]] = WORD.findall) -> list[str]:
         """The text's words, and the special tokens among them."""
@@ -128,8 +131,7 @@ class BytePairs:
             self._words |= {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
         new = list(set().union(*split).difference(self._words))
         if new:
-            ids = self.merge_words([w.encode() for w in new])
-            self._words.update(zip(new, (i.astype("<u4").tobytes() for i in ids), strict=True))
+            self._words.update(zip(new, self.merge_words([w.encode() for w in new]), strict=True))
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:

@@ -22,6 +22,8 @@ from graphloom.llm.bpe import BytePairs, in_parts
 
 #: Strings that a task remembers with their ids.
 REMEMBERED = 400_000
+#: Stands between the ids of two strings; no vocabulary has an id whose last byte isn't 0.
+BREAK = b"\xff\xff\xff\xff"
 
 
 class Rooms:
@@ -69,8 +71,9 @@ class WordIds:
     def __init__(self, definition: str) -> None:
         self._pairs = BytePairs(definition)
         steps = json.loads(definition)["pre_tokenizer"]["pretokenizers"]
-        self._word = regex.compile(steps[0]["pattern"]["Regex"])
+        self._word = regex.compile(steps[0]["pattern"]["Regex"] + r"|\n")  # strings are parted by line feeds
         self._strings: dict[bytes, bytes] = {}
+        self._ids: dict[str, bytes] = {}
 
     def _words(self, text: str) -> list[str]:
         # the vocabulary has no final sigma of its own
@@ -81,14 +84,16 @@ class WordIds:
         split = [t.encode("utf-8", "replace").split() for t in texts]  # at ASCII white space
         if len(self._strings) > REMEMBERED:
             self._strings.clear()
+            self._ids.clear()
+        if not self._ids:
+            self._ids |= {"\n": BREAK} | {t: np.array([i], "<u4").tobytes() for t, i in self._pairs.special.items()}
         new = list(set().union(*split).difference(self._strings))
-        words = [self._pairs.split(s.decode(), self._words) for s in new]
-        special = self._pairs.special
-        distinct = [w for w in dict.fromkeys(w for ws in words for w in ws) if w not in special]
-        merged = self._pairs.merge_words([w.encode() for w in distinct]) if distinct else []
-        ids = {w: i.astype("<u4").tobytes() for w, i in zip(distinct, merged, strict=True)}
-        ids |= {w: np.array([i], "<u4").tobytes() for w, i in special.items()}
-        self._strings.update((s, b"".join([ids[w] for w in ws])) for s, ws in zip(new, words, strict=True))
+        if new:
+            words = self._pairs.split(b"\n".join(new).decode(), self._words)
+            unknown = list(set(words).difference(self._ids))
+            if unknown:
+                self._ids.update(zip(unknown, self._pairs.merge_words([w.encode() for w in unknown]), strict=True))
+            self._strings.update(zip(new, b"".join(map(self._ids.__getitem__, words)).split(BREAK), strict=True))
         return [b"".join(map(self._strings.__getitem__, s)) for s in split]
 
 
