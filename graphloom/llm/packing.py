@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from functools import lru_cache
+from itertools import chain, islice, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -72,29 +73,54 @@ class WordIds:
         self._pairs = BytePairs(definition)
         steps = json.loads(definition)["pre_tokenizer"]["pretokenizers"]
         self._word = regex.compile(steps[0]["pattern"]["Regex"] + r"|\n")  # strings are parted by line feeds
-        self._strings: dict[bytes, bytes] = {}
-        self._ids: dict[str, bytes] = {}
+        self._ids = {"\n": BREAK} | {t: np.array([i], "<u4").tobytes() for t, i in self._pairs.special.items()}
+        # strings by number, and the ids of all of them end to end
+        self._numbers: dict[bytes, int] = {}
+        self._ends, self._known = np.zeros(1, np.int64), np.empty(0, "<u4")
 
     def _words(self, text: str) -> list[str]:
         # the vocabulary has no final sigma of its own
         return self._word.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
 
+    def _forget(self) -> None:
+        """Keep the first half of the strings and words; frequent ones came first."""
+        half = len(self._numbers) // 2
+        self._numbers = dict(islice(self._numbers.items(), half))
+        self._ends = self._ends[: half + 1]
+        self._known = self._known[: self._ends[-1]]
+        self._ids = dict(islice(self._ids.items(), 1 + len(self._pairs.special) + len(self._ids) // 2))
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Number these strings and append their ids."""
+        words = self._pairs.split((b"\n".join(new) + b"\n").decode(), self._words)
+        unknown = list(set(words).difference(self._ids))
+        if unknown:
+            self._ids.update(zip(unknown, self._pairs.merge_words([w.encode() for w in unknown]), strict=True))
+        ids = np.frombuffer(b"".join(map(self._ids.__getitem__, words)), "<u4")
+        breaks = ids == np.frombuffer(BREAK, "<u4")
+        ends = np.flatnonzero(breaks) - np.arange(len(new)) + len(self._known)
+        self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new)), strict=True))
+        self._ends = np.concatenate((self._ends, ends))
+        self._known = np.concatenate((self._known, ids[~breaks]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [t.encode("utf-8", "replace").split() for t in texts]  # at ASCII white space
-        if len(self._strings) > REMEMBERED:
-            self._strings.clear()
-            self._ids.clear()
-        if not self._ids:
-            self._ids |= {"\n": BREAK} | {t: np.array([i], "<u4").tobytes() for t, i in self._pairs.special.items()}
-        new = list(set().union(*split).difference(self._strings))
-        if new:
-            words = self._pairs.split(b"\n".join(new).decode(), self._words)
-            unknown = list(set(words).difference(self._ids))
-            if unknown:
-                self._ids.update(zip(unknown, self._pairs.merge_words([w.encode() for w in unknown]), strict=True))
-            self._strings.update(zip(new, b"".join(map(self._ids.__getitem__, words)).split(BREAK), strict=True))
-        return [b"".join(map(self._strings.__getitem__, s)) for s in split]
+        strings = list(chain.from_iterable(split))
+        if len(self._numbers) > REMEMBERED:
+            self._forget()
+        numbers = np.fromiter(map(self._numbers.get, strings, repeat(-1)), np.int64, len(strings))
+        at = np.flatnonzero(numbers < 0)
+        if len(at):
+            unknown = [strings[i] for i in at.tolist()]
+            self._learn(list(dict.fromkeys(unknown)))
+            numbers[at] = np.fromiter(map(self._numbers.__getitem__, unknown), np.int64, len(at))
+        starts = self._ends[numbers]
+        lengths = self._ends[numbers + 1] - starts
+        ends = np.append(0, np.cumsum(lengths))
+        ids = self._known[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
+        cuts = 4 * ends[np.cumsum([0, *map(len, split)])]
+        return [ids[start:end] for start, end in pairwise(cuts.tolist())]
 
 
 @lru_cache(maxsize=2)
