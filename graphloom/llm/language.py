@@ -122,13 +122,16 @@ def closest_language(text: str | None, profiles: Profiles) -> tuple[str, float]:
 
 
 def language_of(profiles: Profiles) -> Callable[[Column], Column]:
-    """A column function from texts to structs ``(lang_pred, score)``."""
+    """A column function from texts to structs ``(lang_pred, score)``.
+
+    It is marked as not deterministic, so that a filter on its result doesn't run it twice.
+    """
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([closest_language(t, profiles) for t in texts], columns=["lang_pred", "score"])
 
-    return predict
+    return predict.asNondeterministic()
 
 
 def identify_languages(
