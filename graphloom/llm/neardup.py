@@ -21,16 +21,16 @@ from graphloom.llm.links import linked_groups
 from graphloom.llm.tables import saved
 
 WORDS = 5
-#: With 25 bands of 5 samples, two sets of similarity 0.85 share no bucket once in
+#: With 28 bands of 4 samples, two sets of similarity 0.8 share no bucket once in
 #: two million pairs.
-BANDS, BAND_SIZE = 25, 5
+BANDS, BAND_SIZE = 28, 4
 #: Bands by which groups of copies form first.
 FIRST_BANDS = 3
 SAMPLES = 128
 SKETCH_BITS = 512
-#: Sketches of sets of similarity 0.85 differ in 36 bits on average; more than this
+#: Sketches of sets of similarity 0.8 differ in 46 bits on average; more than this
 #: many are over five standard deviations away.
-MOST_BITS = 76
+MOST_BITS = 90
 
 _random = np.random.default_rng(20140407)
 _FACTORS = _random.integers(0, 1 << 32, SAMPLES, np.uint32) | np.uint32(1)
@@ -114,12 +114,12 @@ def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
 ) -> DataFrame:
     """``(id_col, n_shingles, component_id, kept)`` for every document.
 
     Two documents are linked if their sets' intersection is at least ``percent`` per
-    cent of the union (80 or more; bands and sketches are made for 85).  The component
+    cent of the union (80 or more, for which bands and sketches are made).  The component
     is the smallest id that links reach, and its document is the one kept.  Documents
     without words, null or empty, have no shingles and stay by themselves.
 

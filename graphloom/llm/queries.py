@@ -73,7 +73,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 per cent of their five-word shingles."""
-    return neardup.near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
+    return neardup.near_duplicates(read_table(spark, folder, "documents", "doc_id", "text"), percent=85)
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

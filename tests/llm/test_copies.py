@@ -37,7 +37,8 @@ def test_exact_copies(spark, keep, best):
     assert exact.exact_duplicates(docs.limit(0)).count() == 0
 
 
-def test_near_copies_equal_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_equal_all_pairs(spark, percent):
     rng = random.Random(11)
     vocabulary = [f"w{i}" for i in range(500)]
     texts: list[str | None] = [None, "", " \t", "two Words", "TWO words", "two  words"]
@@ -50,10 +51,10 @@ def test_near_copies_equal_all_pairs(spark):
             texts.append(" ".join(copy))
     sets = [set(neardup.shingles(t).tolist()) for t in texts]
     linked = [(a, b) for a in range(len(texts)) for b in range(a)
-              if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+              if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     assert len(linked) > 50
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("bands", F.lit(1))
-    found = {r.doc_id: r for r in neardup.near_duplicates(docs).collect()}
+    found = {r.doc_id: r for r in neardup.near_duplicates(docs, percent=percent).collect()}
     expected = components(len(texts), linked)
     assert [found[i].component_id for i in range(len(texts))] == expected
     assert all(r.kept == (expected[i] == i) and r.n_shingles == len(sets[i]) for i, r in found.items())
