@@ -4,8 +4,7 @@ If two lines are at most ``threshold`` edits apart and one is cut into ``thresho
 1`` segments, at least one segment stands unchanged in the other (Li, Deng, Wang and
 Feng, "Pass-Join", 2011).  Segments have fixed places for each length of line, so a
 line looks for those of its own length and of slightly shorter lines, at few places
-each.  Lines that share a segment are compared with a bit-parallel edit distance over
-the diagonals that the threshold leaves open.
+each.  Lines that share a segment are compared by their edit distance.
 
 Everything is a DataFrame expression.
 """
@@ -21,10 +20,9 @@ from pyspark.sql import functions as F
 from graphloom.llm.links import linked_groups
 from graphloom.llm.tables import saved
 
-#: Lines of fewer characters are left alone: too many of them are alike by chance.
-LEAST_CHARS = 40
-#: Characters that are compared at once where two lines start alike.
-BLOCK = 16
+#: Edits that link two lines, by the least characters of the shorter one.  Below the
+#: first length only equal lines are linked: too many are alike by chance.
+EDITS = ((40, 1), (80, 2), (160, 3))
 #: One edit changes the number of characters of each of these classes by one at most.
 CLASSES = ("aeiou", "tnsrhl", " .,0123456789")
 
@@ -34,17 +32,20 @@ def segment_keys(line: Column, threshold: int) -> Column:
     to ``threshold`` characters shorter.  Two lines within the threshold have a key in
     common."""
     parts = threshold + 1
-    keys = []
-    for shorter in range(threshold + 1):
-        length = F.length(line) - shorter
+    # i bounds the edits before the segment, threshold - i those after it
+    places = F.array(*(
+        F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
+        for shorter in range(threshold + 1) for i in range(parts)
+        for shift in range(max(-i, shorter - threshold + i), min(i, shorter + threshold - i) + 1)))
+
+    def key(n: Column, place: Column) -> Column:
+        length, i = n - place["shorter"], place["i"]
         size, longer = F.floor(length / parts).cast("int"), length % parts  # the last segments have one more
-        for i in range(parts):
-            start = size * i + F.greatest(longer - parts + i, F.lit(0))
-            width = size + F.when(longer >= parts - i, 1).otherwise(0)
-            # i bounds the edits before the segment, threshold - i those after it
-            for shift in range(max(-i, shorter - threshold + i), min(i, shorter + threshold - i) + 1):
-                keys.append(F.xxhash64(length, F.lit(i), F.substring(line, start + shift + 1, width)))
-    return F.array(*keys)
+        start = size * i + F.greatest(longer - parts + i, F.lit(0))
+        width = size + F.when(longer >= parts - i, 1).otherwise(0)
+        return F.xxhash64(length, i, F.substring(line, start + place["shift"] + 1, width))
+
+    return _with(F.length(line), lambda n: F.transform(places, lambda place: key(n, place)))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -52,96 +53,70 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _without_common_start(pair: Column) -> Column:
-    """Both strings without the blocks with which they start alike, in reverse."""
-    blocks = F.floor(F.least(F.length(pair["a"]), F.length(pair["b"])) / BLOCK).cast("int")
-    block = lambda c, i: F.substring(c, i * BLOCK + 1, F.lit(BLOCK))
-    return _with(blocks, lambda n: _with(
-        F.array_position(F.transform(F.sequence(F.lit(0), n), lambda i: block(pair["a"], i) == block(pair["b"], i)), False),
-        lambda differs: _with(BLOCK * F.when(differs == 0, n).otherwise(differs.cast("int") - 1), lambda same: F.struct(*(
-            F.reverse(F.substring(pair[c], same + 1, F.length(pair[c]))).alias(c) for c in "ab")))))
-
-
 def within_edits(a: Column, b: Column, threshold: int) -> Column:
     """Whether two strings are at most ``threshold`` insertions, deletions or
-    substitutions apart.
+    substitutions apart."""
+    return F.levenshtein(a, b, threshold) >= 0  # -1 beyond the threshold
 
-    After some characters of ``a``, bit ``d`` of level ``e`` says whether ``e`` edits reach
-    the place in ``b`` that is ``d - threshold`` characters further on.  Common starts and
-    ends are taken off first.
+
+def line_groups(lines: DataFrame, edits: tuple[tuple[int, int], ...] = EDITS) -> DataFrame:
+    """``(id, component)`` of the lines ``(id, line)`` within ``edits`` of another one,
+    directly or through others.  Rows of equal id are copies.
+
+    ``edits`` has pairs of a length and a threshold, both rising.  The shorter line of a
+    pair decides; so a line that is little longer than a step also has the keys below it.
     """
-    all_bits = (1 << (2 * threshold + 1)) - 1
-    levels = [f"e{e}" for e in range(threshold + 1)]
-    start = F.struct(*(
-        F.lit(sum(1 << (threshold + i) for i in range(e + 1))).alias(n) for e, n in enumerate(levels)))
-
-    def step(state: Column, match: Column) -> Column:
-        new = [state["e0"].bitwiseAND(match)]
-        for e in range(1, threshold + 1):
-            fewer = state[f"e{e - 1}"]
-            new.append(
-                state[f"e{e}"].bitwiseAND(match)
-                .bitwiseOR(fewer)  # substitution
-                .bitwiseOR(F.shiftright(fewer, 1))  # deletion
-                .bitwiseOR(F.shiftleft(new[-1], 1))  # insertion
-                .bitwiseAND(F.lit(all_bits)))
-        return F.struct(*(c.alias(n) for c, n in zip(new, levels, strict=True)))
-
-    def reached(chars: Column) -> Column:
-        # for each character of a, the diagonals on which b has the same one
-        matches = F.transform(chars["a"], lambda c, i: reduce(Column.bitwiseOR, (
-            F.when(F.get(chars["b"], i + (d - threshold)) == c, 1 << d).otherwise(0)
-            for d in range(2 * threshold + 1))))
-        lead = F.size(chars["b"]) - F.size(chars["a"]) + threshold
-        return F.when(lead.between(0, 2 * threshold), F.aggregate(
-            matches, start, step, lambda s: F.call_function("getbit", s[levels[-1]], lead) == 1)).otherwise(False)
-
-    characters = lambda c: F.filter(F.split(c, ""), lambda x: x != "")  # an empty string splits into one
-    pair = F.struct(a.alias("a"), b.alias("b"))
-    return _with(pair, lambda p: _with(_without_common_start(p), lambda q: _with(
-        _without_common_start(q), lambda r: _with(
-            F.struct(characters(r["a"]).alias("a"), characters(r["b"]).alias("b")), reached))))
-
-
-def line_groups(lines: DataFrame, threshold: int) -> DataFrame:
-    """``(id, component)`` of the lines ``(id, line)`` within the threshold of another one,
-    directly or through others.  Rows of equal id are copies."""
-    rows = saved(lines.select("id", segment_keys(F.col("line"), threshold).alias("keys")).distinct(), "segments")
+    n_chars = F.length("line")
+    ends = [least for least, _ in edits[1:]] + [None]
+    keys = F.concat(*(
+        F.when((n_chars >= least) & (F.lit(True) if end is None else n_chars < end + threshold),
+               segment_keys(F.col("line"), threshold)).otherwise(F.array().cast("array<bigint>"))
+        for (least, threshold), end in zip(edits, ends, strict=True)))
+    distinct = lines.where(n_chars >= edits[0][0]).select("id", "line").distinct()
+    rows = saved(distinct.select("id", F.array_distinct(keys).alias("keys")), "segments")
+
+    def by_length(length: Column, value: Callable[[int], Column]) -> Column:
+        steps = reversed(edits[1:])
+        return F.coalesce(*(F.when(length >= least, value(t)) for least, t in steps), value(edits[0][1]))
 
     def load(ids: DataFrame) -> DataFrame:
         # the hint keeps the plan alike at every size
         found = lines.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
-        counts = F.array(*(F.length(F.translate("line", c, "")) for c in CLASSES))
+        counts = F.array(*(F.length(F.translate("line", c, "")) for c in CLASSES), by_length(n_chars, F.lit))
         return found.select("id", F.col("line").alias("content"), counts.alias("detail"))
 
     def counts_agree(a: Column, b: Column) -> Column:
-        return reduce(Column.__and__, (F.abs(a[i] - b[i]) <= threshold for i in range(len(CLASSES))))
+        return reduce(Column.__and__, (
+            F.abs(a[i] - b[i]) <= F.least(a[len(CLASSES)], b[len(CLASSES)]) for i in range(len(CLASSES))))
+
+    def linked(a: Column, b: Column) -> Column:
+        return by_length(F.least(F.length(a), F.length(b)), lambda threshold: within_edits(a, b, threshold))
 
     n_keys = rows.select(F.max(F.size("keys"))).first()[0] or 1
-    return linked_groups(rows, load, counts_agree, lambda a, b: within_edits(a, b, threshold), rounds=(n_keys,))
+    return linked_groups(rows, load, counts_agree, linked, rounds=(n_keys,))
 
 
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS,
-    threshold: int = 1,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    edits: tuple[tuple[int, int], ...] = EDITS,
 ) -> DataFrame:
-    """One row for each line of ``least_chars`` characters or more of every document:
+    """One row for each line of the first length in ``edits`` or more of every document:
     ``(id_col, line_no, first_id, first_line_no, group_size, kept)``.
 
-    Lines are equal, or linked if they are within ``threshold`` edits; what links
-    connect is one group.  Its first line, by id and line number from 0, is the one
+    Lines are equal, or linked if they are within the ``edits`` for their length; what
+    links connect is one group.  Its first line, by id and line number from 0, is the one
     kept.  Lines end at a line feed.  Shorter lines and null texts have no rows.
     Rows that repeat an id and a line are all kept if that line is.  Other columns
     are ignored.
     """
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line")).where(
-        F.length("line") >= least_chars)
+        F.length("line") >= edits[0][0])
     # 64 bits name a line; the others tell equal names of different lines apart
     key = {"id": F.xxhash64("line"), "check": F.hash("line"), "n_chars": F.length("line")}
     places = saved(lines.select("doc", "line_no", *(c.alias(n) for n, c in key.items())), "line-places")
     equal = places.groupBy(*key).agg(
         F.min(F.struct("doc", "line_no")).alias("first"), F.count(F.lit(1)).alias("size"))
-    groups = line_groups(lines.select(key["id"].alias("id"), "line"), threshold)
+    groups = line_groups(lines.select(key["id"].alias("id"), "line"), edits)
     linked = saved(equal.join(groups, "id", "left"), "line-groups")
     merged = linked.where("component IS NOT NULL").groupBy("component").agg(
         F.min("first").alias("group_first"), F.sum("size").alias("group_size"))

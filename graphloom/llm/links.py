@@ -27,6 +27,7 @@ from graphloom.operators.components import connected_components
 def _mixed_buckets(rows: DataFrame) -> DataFrame:
     """``(bucket, id, component, pivot)`` for the buckets that hold several components.
     The pivot is a row of the smallest one."""
+    rows = rows.repartition("bucket")  # dealt once, for the groups and the join
     buckets = rows.groupBy("bucket").agg(
         F.min_by("id", "component").alias("pivot"), F.min("component").alias("least"), F.max("component").alias("last"))
     return saved(
@@ -68,7 +69,7 @@ def linked_groups(
 
     for n_keys in rounds:
         buckets = _mixed_buckets(
-            with_groups(rows).select("id", "component", F.explode(F.slice("keys", 1, n_keys)).alias("bucket")).distinct())
+            with_groups(rows).select("id", "component", F.explode(F.array_distinct(F.slice("keys", 1, n_keys))).alias("bucket")))
         contents = saved(content(buckets.select("id").distinct()), "contents")
         details = lambda name: contents.select(F.col("id").alias(name), F.col("detail").alias(f"detail_{name}"))
         stars = buckets.where("component <> least").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()

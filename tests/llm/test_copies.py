@@ -68,7 +68,7 @@ def edited(rng: random.Random, line: str, edits: int) -> str:
     return line
 
 
-@pytest.mark.parametrize("threshold", [1, 2])
+@pytest.mark.parametrize("threshold", [1, 2, 3])
 def test_edit_distance_and_segments(spark, threshold):
     rng = random.Random(threshold)
     rows = [(a, edited(rng, a, rng.randint(0, 4))) for a in (
@@ -94,3 +94,21 @@ def test_repeated_lines(spark):
     left = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs, repeated).collect()}
     assert left == {0: texts[0], 1: "short", 3: None, 4: "", 5: f"{long[2]}\nend", 6: texts[6], 7: texts[7]}
     assert lines.repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_longer_lines_may_differ_by_more_edits(spark):
+    rng = random.Random(8)
+    texts = []
+    for n in (38, 40, 60, 79, 80, 82, 120, 159, 160, 163, 300):
+        for edits in range(5):
+            line = "".join(rng.choice("abcdefgh ") for _ in range(n))
+            i = rng.randrange(n - 5)
+            changed = rng.choice((line[:i] + "z" * edits + line[i + edits :], line[:i] + "z" * edits + line[i:]))
+            texts += [line, changed]
+    rows = {r.doc_id: r.first_id for r in lines.repeated_lines(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i in range(0, len(texts), 2):
+        edits, n = i // 2 % 5, min(len(texts[i]), len(texts[i + 1]))
+        if n >= 40:
+            allowed = 1 if n < 80 else 2 if n < 160 else 3
+            assert (rows[i + 1] == i) == (edits <= allowed), (n, edits)
