@@ -23,6 +23,10 @@ from graphloom.llm.tables import saved
 #: Edits that link two lines, by the least characters of the shorter one.  Below the
 #: first length only equal lines are linked: too many are alike by chance.
 EDITS = ((40, 1), (80, 2), (160, 3))
+#: Lines too short for edits are boilerplate, and not just common words, if they have
+#: three words or more and stand in so many places.
+SHORT_COPIES = 5
+_THREE_WORDS = r"(?:\p{L}+\P{L}+){2}\p{L}"
 #: One edit changes the number of characters of each of these classes by one at most.
 CLASSES = ("aeiou", "tnsrhl", " .,0123456789")
 
@@ -100,17 +104,16 @@ def repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     edits: tuple[tuple[int, int], ...] = EDITS,
 ) -> DataFrame:
-    """One row for each line of the first length in ``edits`` or more of every document:
+    """One row for each line of every document:
     ``(id_col, line_no, first_id, first_line_no, group_size, kept)``.
 
     Lines are equal, or linked if they are within the ``edits`` for their length; what
     links connect is one group.  Its first line, by id and line number from 0, is the one
-    kept.  Lines end at a line feed.  Shorter lines and null texts have no rows.
+    kept.  Lines end at a line feed.  Null texts have no rows.
     Rows that repeat an id and a line are all kept if that line is.  Other columns
     are ignored.
     """
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line")).where(
-        F.length("line") >= edits[0][0])
+    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
     # 64 bits name a line; the others tell equal names of different lines apart
     key = {"id": F.xxhash64("line"), "check": F.hash("line"), "n_chars": F.length("line")}
     places = saved(lines.select("doc", "line_no", *(c.alias(n) for n, c in key.items())), "line-places")
@@ -131,13 +134,20 @@ def repeated_lines(
 def drop_repeated_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without the lines that ``repeated`` doesn't keep.
 
-    All columns stay.  A document that loses lines and has no text left is dropped.
+    Of lines too short for edits only boilerplate goes, see ``SHORT_COPIES``.  All
+    columns stay.  A document that loses lines and has no text left is dropped.
     """
     gone = repeated.where(~F.col("kept")).groupBy(F.col(id_col).alias("gone_id")).agg(
-        F.collect_set("line_no").alias("gone_lines"))
-    left = F.array_join(F.filter(
-        F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains(F.col("gone_lines"), i)), "\n")
+        F.collect_set("line_no").alias("gone_lines"),
+        F.collect_set(F.when(F.col("group_size") >= SHORT_COPIES, F.col("line_no"))).alias("common_lines"))
+
+    def stays(line: Column, i: Column) -> Column:
+        boilerplate = F.array_contains("common_lines", i) & F.rlike(line, F.lit(_THREE_WORDS))
+        return ~F.array_contains("gone_lines", i) | ((F.length(line) < EDITS[0][0]) & ~boilerplate)
+
+    left = F.array_join(F.filter(F.split(F.col(text_col), "\n"), stays), "\n")
     text = F.when(F.col("gone_lines").isNull(), F.col(text_col)).otherwise(left)
     return (
-        docs.join(gone, docs[id_col] == F.col("gone_id"), "left").withColumn(text_col, text)
-        .where(F.col("gone_lines").isNull() | F.rlike(F.col(text_col), F.lit(r"\S"))).select(*docs.columns))
+        docs.join(gone, docs[id_col] == F.col("gone_id"), "left")
+        .withColumns({text_col: text, "loses_lines": F.length(text) < F.length(text_col)})
+        .where(F.expr("loses_lines IS NOT TRUE") | F.rlike(F.col(text_col), F.lit(r"\S"))).select(*docs.columns))

@@ -90,12 +90,22 @@ def test_repeated_lines(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("line", F.lit("x"))
     repeated = lines.repeated_lines(docs)
     dropped = {(r.doc_id, r.line_no, r.first_id, r.first_line_no) for r in repeated.where("NOT kept").collect()}
-    assert dropped == {(1, 1, 0, 0), (2, 0, 0, 0), (5, 1, 5, 0)}
+    assert dropped == {(1, 0, 0, 2), (1, 1, 0, 0), (2, 0, 0, 0), (5, 1, 5, 0)}
     left = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs, repeated).collect()}
     assert left == {0: texts[0], 1: "short", 3: None, 4: "", 5: f"{long[2]}\nend", 6: texts[6], 7: texts[7]}
     assert lines.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_boilerplate_goes_and_common_words_stay(spark):
+    texts = [f"Text {'abcdef'[i] * 9}\nAll rights reserved.\nYes.\n" for i in range(6)] + ["", "", "All rights reserved."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    repeated = lines.repeated_lines(docs)
+    sizes = {(r.doc_id, r.line_no): (r.group_size, r.first_id) for r in repeated.collect()}
+    assert sizes[3, 1] == (7, 0) and sizes[3, 2] == (6, 0) and sizes[3, 0] == (1, 3)
+    left = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs, repeated).collect()}
+    assert left == {i: t if i in (0, 6, 7) else t.replace("All rights reserved.\n", "") for i, t in enumerate(texts[:8])}
+
+
 def test_longer_lines_may_differ_by_more_edits(spark):
     rng = random.Random(8)
     texts = []
