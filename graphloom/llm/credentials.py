@@ -33,10 +33,15 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: Strings that the models judge, and the kind of the spans that they add.
-CANDIDATES = Rule("random", r"[A-Za-z0-9_-]{20,}", 0, 20)
+#: Strings that the models judge, and the kind of the spans that they add: whole base64
+#: strings, then their parts, as a random part of a path is lost among its names.
+#: Rulers such as a row of slashes don't start one.
+CANDIDATES = (
+    Rule("random", r"(?![+/_-]{4})[A-Za-z0-9+/_-]{20,}={0,2}", 0, 20),
+    Rule("random", r"[A-Za-z0-9_-]{20,}", 0, 20),
+)
 #: Distinct characters of a candidate.
-ALPHABET = 64
+ALPHABET = 67
 #: Pairs that the frequency of single characters counts for.
 PRIOR = 16
 
@@ -74,10 +79,10 @@ def label_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     chosen = docs.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(total)) < sample).select(text.alias("text"))
     any_rule = "|".join(f"(?:{r.pattern})" for r in RULES)
     random = F.regexp_extract_all("text", F.lit(any_rule), F.lit(0))
-    ordinary = F.regexp_extract_all(F.regexp_replace("text", any_rule, " "), F.lit("[A-Za-z0-9_-]{4,}"), F.lit(0))
+    ordinary = F.regexp_extract_all(F.regexp_replace("text", any_rule, " "), F.lit("[A-Za-z0-9+/_-]{4,}={0,2}"), F.lit(0))
     return chosen.select(F.explode(F.concat(
         F.transform(random, lambda s: F.struct(
-            F.regexp_extract(s, "[A-Za-z0-9_-]+$", 0).alias("string"), F.lit(True).alias("random"))),
+            F.regexp_extract(s, "[A-Za-z0-9+/_-]+={0,2}$", 0).alias("string"), F.lit(True).alias("random"))),
         F.transform(ordinary, lambda s: F.struct(s.alias("string"), F.lit(False).alias("random"))),
     )).alias("s")).select("s.*")
 
@@ -95,7 +100,7 @@ def learn_ratios(labelled: DataFrame) -> Column:
         lambda i: F.substring(F.col("string"), i, F.lit(2)))).alias("pair"))
     counts = {
         (r["random"], r["pair"]): r["n"]
-        for r in pairs.where("pair RLIKE '^[A-Za-z0-9_-]{2}$'")
+        for r in pairs.where("pair RLIKE '^[A-Za-z0-9+/=_-]{2}$'")
         .groupBy("random", "pair").agg(F.count(F.lit(1)).alias("n")).collect()}  # at most 2 * ALPHABET ** 2 rows
     before, after, total = Counter(), Counter(), Counter()
     for (random, pair), n in counts.items():
@@ -129,16 +134,18 @@ def find_secrets(docs: DataFrame, ratios: Column, text_col: str = "text", margin
     ``spans`` has a struct ``(start, rank, end, kind, match)`` per secret, sorted
     by start and then by the order of the rules.  Positions are code points, end
     exclusive.  Spans of one rule don't overlap.  Strings whose ratio exceeds
-    ``margin`` are added unless they overlap a rule's span.  Null texts have no
+    ``margin`` are added unless they overlap a rule's span; parts of an added string are not.  Null texts have no
     spans; repeated rows each get theirs.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.struct("*").alias("document"), F.concat(*(_spans(text, r, i) for i, r in enumerate(RULES))).alias("known"),
-        _spans(text, CANDIDATES, len(RULES)).alias("candidates"))
-    new = F.filter("candidates", lambda c: ~F.exists(
-        "known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])) & (_ratio(c["match"], ratios) > margin))
-    return rows.select("document", F.array_sort(F.concat("known", new)).alias("spans"))
+        *(_spans(text, r, len(RULES) + i).alias(f"candidates{i}") for i, r in enumerate(CANDIDATES)))
+    for i in range(len(CANDIDATES)):
+        new = F.filter(f"candidates{i}", lambda c: ~F.exists(
+            "known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])) & (_ratio(c["match"], ratios) > margin))
+        rows = rows.withColumn("known", F.concat("known", new))
+    return rows.select("document", F.array_sort("known").alias("spans"))
 
 
 def mask_secrets(text: Column, spans: Column, mask: str = "<secret>") -> Column:

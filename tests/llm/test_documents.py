@@ -93,6 +93,22 @@ def test_models_find_random_strings(spark):
     assert [(s.kind, s.match) for s in spans] == [("random", secret)]
 
 
+def test_base64_keys_are_masked_whole(spark):
+    # made-up keys
+    rng = random.Random(5)
+    base64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"] + ["".join(rng.choice(base64) for _ in range(40)) for _ in range(50)]
+    keys += [k + "==" for k in keys[1:10]]
+    part = "".join(rng.choice(base64[:62]) for _ in range(24))
+    path = "/the/quick/brown/fox/jumps/over/the/lazy/dog/while/the/rain/keeps/falling/on/the/old/house"
+    samples = [(k, True) for k in keys[1:]] + [(w, False) for w in (ENGLISH * 40).split()]
+    ratios = credentials.learn_ratios(spark.createDataFrame(samples, "string string, random boolean"))
+    docs = spark.createDataFrame([(f"aws_secret_access_key = {k}\n",) for k in keys] + [(f"{path}/{part}",), ("/" * 60,)], "text string")
+    masked = [r[0] for r in credentials.find_secrets(docs, ratios).select(
+        credentials.mask_secrets(F.col("document.text"), F.col("spans"))).collect()]
+    assert masked == ["aws_secret_access_key = <secret>\n"] * len(keys) + [f"{path}/<secret>", "/" * 60]
+
+
 # -- tokens ------------------------------------------------------------------------
 
 ODD_TEXT = st.text(alphabet="aB1 \t\n\x1c\x85'sΣİßé½_-中😀́.,²", max_size=40)
