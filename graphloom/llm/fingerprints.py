@@ -9,7 +9,7 @@ A vector has two parts:
 
 * 64 lanes modulo 2**32 from an extendable hash of the paragraph.  Documents
   have equal sums only if they have the same paragraphs, equally often.
-* 128 lanes modulo 2**16, to which each clause of the paragraph adds +1 or -1
+* 128 lanes modulo 2**32, to which each clause of the paragraph adds +1 or -1
   by a hash.  Their cosine estimates the share of common clauses, with a
   standard error of about 0.09.
 """
@@ -42,17 +42,17 @@ def text_vector(text: str) -> Vector:
         for c in map(str.strip, _CLAUSE_END.split(text)) if c]
     bits = np.unpackbits(np.frombuffer(b"".join(clauses), np.uint8).reshape(-1, LIKENESS_LANES // 8), axis=1)
     signs = 2 * bits.sum(axis=0, dtype=np.int64) - len(clauses)
-    return exact, signs.astype(np.uint16)
+    return exact, signs.astype(np.uint32)
 
 
 def to_string(vector: Vector) -> str:
     exact, signs = vector
-    return (exact.astype("<u4").tobytes() + signs.astype("<u2").tobytes()).hex()
+    return (exact.astype("<u4").tobytes() + signs.astype("<u4").tobytes()).hex()
 
 
 def from_string(fingerprint: str) -> Vector:
     data = bytes.fromhex(fingerprint)
-    return np.frombuffer(data[:_EXACT_BYTES], "<u4"), np.frombuffer(data[_EXACT_BYTES:], "<u2")
+    return np.frombuffer(data[:_EXACT_BYTES], "<u4"), np.frombuffer(data[_EXACT_BYTES:], "<u4")
 
 
 def insert_text(fingerprint: str, paragraphs: str) -> str:
@@ -69,7 +69,7 @@ def likeness_of(a: str, b: str) -> float:
     """Estimated share of common clauses, 0 to 1; 1 for equal fingerprints."""
     if a == b:
         return 1.0
-    x, y = (from_string(f)[1].astype(np.int16).astype(np.float64) for f in (a, b))
+    x, y = (from_string(f)[1].astype(np.int32).astype(np.float64) for f in (a, b))
     norm = np.sqrt((x @ x) * (y @ y))
     return float(np.clip(x @ y / norm, 0.0, 1.0)) if norm else 0.0
 

@@ -66,6 +66,13 @@ def test_likeness_follows_shared_clauses(spark):
     assert 0.2 < found[0] < 0.8 and found[1] == 1.0 and found[2] == 0.0
 
 
+def test_likeness_of_very_repetitive_texts():
+    clause = "the same clause, " * 20_000
+    a, b = (fingerprints.to_string(fingerprints.text_vector(t)) for t in (
+        clause * 2, clause + ", ".join(f"clause {i}" for i in range(20_000))))
+    assert fingerprints.likeness_of(a, b) > 0.4
+
+
 # -- secrets -----------------------------------------------------------------------
 
 def test_secret_spans_and_mask(spark):
