@@ -149,12 +149,12 @@ def load_pairs(definition: str) -> BytePairs:
     return BytePairs(definition)
 
 
-def in_parts(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about AT_ONCE characters."""
+def in_parts(texts: list[str], at_once: int = AT_ONCE) -> Iterator[list[str]]:
+    """Runs of texts of about so many characters."""
     start = size = 0
     for end, text in enumerate(texts, 1):
         size += len(text)
-        if size >= AT_ONCE or end == len(texts):
+        if size >= at_once or end == len(texts):
             yield texts[start:end]
             start, size = end, 0
 

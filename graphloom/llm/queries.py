@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom import workspace
-from graphloom.llm import bpe, credentials, exact, language, lines, neardup, packing, warc
+from graphloom.llm import alignment, bpe, credentials, exact, language, lines, neardup, packing, sharding, warc
 from graphloom.llm.tables import read_table
 
 
@@ -89,3 +89,19 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 16 shards of equal numbers of documents, shuffled uniformly."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents", "doc_id", "text").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.shuffle_into_shards(docs, 16).select(
+        "document.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary match in every document."""
+    return alignment.align_tokenizers(
+        read_table(spark, folder, "documents", "doc_id", "text"), tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"))
