@@ -81,7 +81,7 @@ def connected_components(
     if vertices is None:
         vertices = vertices_from_edges(edges)
     rounds = RoundState(spark, "components", state_dir)
-    rounds.check_input(edges)
+    rounds.check_input(edges.select("src", "dst"))
     resumed = rounds.latest()
     if resumed is None:
         k, e = 0, rounds.save(0, _orient(edges))

@@ -87,24 +87,23 @@ def vertex_labels_resolved(vertices: DataFrame, labels: DataFrame) -> DataFrame:
     return vertices.select("id").join(resolve_labels(labels), "id", "left")
 
 
-def join_vertices(vertices: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+def join_vertices(
+    vertices: DataFrame, table: DataFrame, updates: list[str] | dict[str, Column], keys: tuple[str, ...] = ("id",),
+) -> DataFrame:
     """Update vertex attributes from a keyed table.
 
-    For each vertex with a row in ``table`` (keyed by ``id``), the listed
-    columns take the table's values; other vertices keep theirs.  Rows of
-    ``table`` whose id is not a vertex add nothing.
+    ``updates`` maps attributes to expressions over the vertex's present ones, ``old.<name>``,
+    and its row in ``table``, ``new.<name>``; all see the old values.  A list names columns that take the
+    table's values.  Vertices without a row keep their attributes, and rows of ``table`` that
+    are no vertices add nothing.
     """
-    upd = table.select(
-        "id", F.lit(True).alias("_matched"),
-        *[F.col(c).alias(f"_new_{c}") for c in columns],
-    )
-    joined = vertices.join(upd, "id", "left")
-    out = [
-        F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-        if c in columns else F.col(c)
-        for c in vertices.columns
-    ]
-    return joined.select(*out)
+    if not isinstance(updates, dict):
+        updates = {c: F.col(f"new.{c}") for c in updates}
+    found = table.withColumn("_matched", F.lit(True)).alias("new")
+    same = [F.col(f"old.{k}") == F.col(f"new.{k}") for k in keys]
+    return vertices.alias("old").join(found, same, "left").select(*(
+        F.when(F.col("new._matched"), updates[c]).otherwise(F.col(f"old.{c}")).alias(c) if c in updates
+        else F.col(f"old.{c}") for c in vertices.columns))
 
 
 # -- edges ---------------------------------------------------------------------

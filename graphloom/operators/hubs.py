@@ -90,3 +90,14 @@ def hub_links(spark: SparkSession, edges: DataFrame, n_parts: int | None = None)
             *edges.columns, salt.alias("salt"))
     links = salted.repartition(n_parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     return HubLinks(links, hot, n_hot)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the columns of ``groups`` (unique in ``keys``, with the size ``n`` of each group) to
+    the rows.  At most as many groups as shuffle partitions are large, and these are broadcast."""
+    spark = rows.sparkSession
+    groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
+    share = (groups.agg(F.sum("n")).first()[0] or 0) // shuffle_parts(spark) + 1
+    large = F.broadcast(groups.where(F.col("n") > share))
+    small = rows.join(large, keys, "left_anti").join(groups.where(F.col("n") <= share), keys)
+    return rows.join(large, keys).unionByName(small).drop("n")

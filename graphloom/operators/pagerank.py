@@ -39,7 +39,7 @@ def pagerank(
     e = edges.select("src", "dst")
     links = hub_links(spark, e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
     rounds = RoundState(spark, "pagerank", state_dir)
-    rounds.check_input(edges)
+    rounds.check_input(e, tol=tol, reset=reset)
     resumed = rounds.latest()
     if resumed is None:
         state = degrees(e).select(

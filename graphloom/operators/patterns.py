@@ -14,11 +14,11 @@ Plan:
   pattern side is broadcast after its row count is checked, so the large
   vertex side is never shuffled by label (labels have few, skewed values);
 * the data edges are cut down once to those between candidate vertices;
-* each refinement round finds, per ``(pattern, q, v)``, whether ``v`` still
-  has a successor matched to ``q`` (a join on the edge's ``dst`` followed by
-  a distinct), removes the violated pairs with an anti-join, and observes
-  the surviving count while materialising; the loop stops when nothing is
-  removed.  State is saved every round and a stopped run resumes.
+* for each vertex ``v`` and pattern node ``q`` that ``v`` needs a successor for, the
+  number of successors matched to ``q`` is counted once.  A round removes the
+  pairs for which a count fell to zero, and lowers the counts of the removed
+  vertices' predecessors only.  The loop stops when no count falls to zero.  Every round's counts are saved and
+  a stopped run resumes.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.operators.graph import source_vertices
+from graphloom import workspace
+from graphloom.operators.graph import join_vertices, source_vertices
 from graphloom.operators.rounds import RoundState, check_limit
 
 #: patterns larger than this are joined without a broadcast hint
@@ -129,6 +130,11 @@ def refine(edges: DataFrame, pedges: DataFrame, matches: DataFrame,
     return matches.join(violations(edges, pedges, matches, required), KEY, "left_anti")
 
 
+def _needed(support: DataFrame) -> DataFrame:
+    """Supports by the node that they count successors for."""
+    return support.withColumnRenamed("pattern_id", "q")
+
+
 def pattern_matches(
     spark: SparkSession,
     edges: DataFrame,
@@ -143,28 +149,74 @@ def pattern_matches(
     A pattern node with no match has no rows and does not remove the
     matches of the other nodes.
     """
-    rounds = RoundState(spark, "patterns", state_dir)
-    rounds.check_input(edges)
+    rounds = RoundState(spark, "patterns", state_dir, keep_all=True)
+    rounds.check_input(edges.select("src", "dst"), labels.select("id", "label"), nodes, pedges)
+    required = _required(pedges)
+    counter = ["pattern_name", "q", "id"]
+    if not workspace.path_exists(spark, f"{rounds.state_dir}/support/_SUCCESS"):
+        cand = workspace.written(candidates(edges, labels, nodes, pedges), f"{rounds.state_dir}/candidates")
+        cut = workspace.written(candidate_edges(edges, cand).distinct(), f"{rounds.state_dir}/edges")
+        workspace.written(_needed(successor_support(cut, cand)), f"{rounds.state_dir}/support")
+    cand, cut, support = (spark.read.parquet(f"{rounds.state_dir}/{t}") for t in ("candidates", "edges", "support"))
+
+    def removed(empty: DataFrame) -> DataFrame:
+        """The candidate pairs that need a successor whose count is zero."""
+        lacking = empty.join(required, ["pattern_name", "q"]).select(*KEY).distinct()
+        return lacking.join(cand, KEY, "left_semi")
+
     resumed = rounds.latest()
     if resumed is None:
-        cand = candidates(edges, labels, nodes, pedges)
-        k, m = 0, rounds.save(0, cand)
-        prev = m.count()
+        lacking = cand.join(required, ["pattern_name", "pattern_id"]).select(*counter).distinct().join(
+            support, counter, "left_anti")
+        k, last = 0, rounds.save(0, lacking.select(*counter, F.lit(0).cast("bigint").alias("support"), F.lit(0).alias("round")))
     else:
-        k, m = resumed
-        prev = m.count()
-    cut = candidate_edges(edges, m).persist()
-    required = _required(pedges)
-    while True:
+        k, last = resumed
+    empty = last.where("support = 0").count()
+    while empty:
         check_limit(k, max_rounds, "pattern_matches")
+        past = rounds.history(k)
+        gone = removed(last.where("support = 0"))
+        if k:
+            gone = gone.join(removed(past.where(f"support = 0 AND round < {k}")), KEY, "left_anti")
+        lost = _needed(successor_support(cut, gone)).withColumnRenamed("support", "lost")
+        now = past.groupBy(*counter).agg(F.min("support").alias("now"))  # counts only fall
+        lowered = lost.join(support, counter).join(now, counter, "left").select(
+            *counter, (F.coalesce("now", "support") - F.col("lost")).alias("support"), F.lit(k + 1).alias("round"))
         k += 1
-        m, obs = rounds.commit(k, refine(cut, pedges, m, required), {"n": F.count(F.lit(1))})
-        if obs["n"] == prev:
-            break
-        prev = obs["n"]
-    m = rounds.save(k, m)
-    cut.unpersist()
-    return m
+        last, seen = rounds.commit(k, lowered, {"empty": F.count(F.when(F.col("support") == 0, 1))})
+        empty = seen["empty"]
+    return workspace.written(
+        cand.join(removed(rounds.history(k).where("support = 0")), KEY, "left_anti"), f"{rounds.state_dir}/matches")
+
+
+def match_state(
+    spark: SparkSession, edges: DataFrame, labels: DataFrame, nodes: DataFrame, pedges: DataFrame,
+) -> DataFrame:
+    """``(pattern_name, id, matches, deletions, support)`` for every pattern and vertex.
+
+    A vertex starts with its candidate nodes.  The table of successor counts then updates it:
+    ``support`` counts edges to candidates of each pattern node, by rising ``pattern_id``, and
+    ``deletions`` are the matches that need a successor of a node without any.
+    """
+    cand = candidates(edges, labels, nodes, pedges)
+    numbers = nodes.groupBy("pattern_name").agg(F.array_sort(F.collect_set("pattern_id")).alias("nodes"))
+    needs = pedges.groupBy("pattern_name").agg(F.collect_set(F.struct("pattern_src", "pattern_dst")).alias("needs"))
+    patterns = broadcast_if_small(numbers.join(needs, "pattern_name", "left"), "patterns")
+    none = F.array().cast("array<bigint>")
+    matched = cand.groupBy("pattern_name", "id").agg(F.array_sort(F.collect_set("pattern_id")).alias("matches"))
+    start = labels.select("id").crossJoin(patterns).join(matched, ["pattern_name", "id"], "left").select(
+        "pattern_name", "id", F.coalesce("matches", none).alias("matches"), none.alias("deletions"),
+        F.transform("nodes", lambda q: F.lit(0).cast("bigint")).alias("support"))
+    counts = successor_support(edges, cand).groupBy("pattern_name", "id").agg(
+        F.map_from_entries(F.collect_list(F.struct("pattern_id", "support"))).alias("counts"))
+    table = source_vertices(edges).crossJoin(patterns).join(counts, ["pattern_name", "id"], "left").withColumn(
+        "counts", F.coalesce("counts", F.create_map().cast("map<bigint,bigint>")))
+    count = lambda q: F.coalesce(F.try_element_at("new.counts", q), F.lit(0).cast("bigint"))
+    lacks = lambda p: F.exists("new.needs", lambda e: (e["pattern_src"] == p) & (count(e["pattern_dst"]) == 0))
+    return join_vertices(start, table, {
+        "support": F.transform("new.nodes", count),
+        "deletions": F.filter("old.matches", lambda p: F.coalesce(lacks(p), F.lit(False))),
+    }, keys=("pattern_name", "id"))
 
 
 def simulation_sets(spark: SparkSession, vertices: DataFrame, nodes: DataFrame,

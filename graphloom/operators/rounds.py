@@ -12,7 +12,8 @@ helper owns that state:
   into every plan), size estimates are reset, and a lost executor only
   recomputes the current round;
 * a new run pointed at the same ``state_dir`` resumes from the latest
-  complete saved round instead of starting over.
+  complete saved round instead of starting over, but only with the tables and
+  parameters that the folder was first used with.
 
 Only round folders written by this run are removed, and never the latest.
 """
@@ -22,7 +23,6 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +35,44 @@ class RoundLimitReached(RuntimeError):
     """Raised when an iterative operator hits ``max_rounds`` unconverged."""
 
 
+def _fingerprint(rows: DataFrame) -> str:
+    """Number and hash sum of the rows, whatever their order."""
+    found = rows.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("hash")).first()
+    return f"{found['n']} {found['hash']}"
+
+
+def claim_folder(spark: SparkSession, folder: str | None, *tables: DataFrame, **parameters) -> None:
+    """Tie a folder to the tables and parameters of the run that first uses it.
+
+    Later runs in the folder go on from what it holds, so one with other input is refused.
+    To be called before anything in the folder is overwritten.  Without a folder there is
+    nothing to go on from.
+    """
+    if folder is None:
+        return
+    now = "\n".join([*map(_fingerprint, tables), *(f"{k}={v!r}" for k, v in sorted(parameters.items()))])
+    marker = f"{folder.rstrip('/')}/input"
+    before = workspace.read_marker(spark, marker)
+    if before is None:
+        workspace.write_marker(spark, marker, now)
+    elif before != now:
+        raise ValueError(f"{folder} holds results of other input or parameters; use a new folder")
+
+
 @dataclass
 class RoundState:
-    """Durable, resumable state of one iterative computation."""
+    """Durable, resumable state of one iterative computation.
+
+    With ``keep_all`` every round stays, and :meth:`history` reads all of them: for
+    algorithms whose rounds only add rows.
+    """
 
     spark: SparkSession
     name: str
     state_dir: str | None = None
-    save_every: int = 1
+    keep_all: bool = False
     _written: list[str] = field(default_factory=list)
-    _cached: list[DataFrame] = field(default_factory=list)
 
     def __post_init__(self) -> None:
         self._may_resume = self.state_dir is not None
@@ -53,66 +81,46 @@ class RoundState:
         self.state_dir = self.state_dir.rstrip("/")
 
     # -- resume -----------------------------------------------------------
-    def check_input(self, rows: DataFrame) -> None:
-        """Refuse to go on from rounds that were computed from other rows."""
-        if not self._may_resume:
-            return
-        found = rows.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("hash")).first()
-        now, marker = f"{found['n']} {found['hash']}", f"{self.state_dir}/input"
-        before = workspace.read_marker(self.spark, marker)
-        if before is None:
-            workspace.write_marker(self.spark, marker, now)
-        elif before != now:
-            raise ValueError(f"{self.state_dir} holds rounds of {self.name} over other input; use a new folder")
+    def check_input(self, *tables: DataFrame, **parameters) -> None:
+        """Refuse to go on from rounds that were computed from other input."""
+        if self._may_resume:
+            claim_folder(self.spark, self.state_dir, *tables, **parameters)
+
+    def saved_rounds(self) -> list[int]:
+        """The completely saved rounds, in order."""
+        found = [int(m[1]) for n in workspace.list_dirs(self.spark, self.state_dir) if (m := _ROUND_DIR.match(n))]
+        return sorted(k for k in found if workspace.path_exists(self.spark, f"{self._path(k)}/_SUCCESS"))
 
     def latest(self) -> tuple[int, DataFrame] | None:
         """The latest completely saved round, if any: ``(round, state)``."""
-        rounds = []
-        for name in workspace.list_dirs(self.spark, self.state_dir):
-            m = _ROUND_DIR.match(name)
-            if m and workspace.path_exists(
-                self.spark, f"{self.state_dir}/{name}/_SUCCESS"
-            ):
-                rounds.append(int(m.group(1)))
-        if not rounds:
-            return None
-        k = max(rounds)
-        return k, self.spark.read.parquet(self._path(k))
+        rounds = self.saved_rounds()
+        return (rounds[-1], self.spark.read.parquet(self._path(rounds[-1]))) if rounds else None
+
+    def history(self, last: int) -> DataFrame:
+        """The rows of all rounds up to ``last``."""
+        return self.spark.read.parquet(*(self._path(k) for k in range(last + 1)))
 
     def _path(self, k: int) -> str:
         return f"{self.state_dir}/round-{k:06d}"
 
     # -- one round ----------------------------------------------------------
-    def commit(
-        self, k: int, state: DataFrame, metrics: dict[str, Column] | None = None,
-        force_save: bool = False,
-    ) -> tuple[DataFrame, dict]:
+    def commit(self, k: int, state: DataFrame, metrics: dict[str, Column] | None = None) -> tuple[DataFrame, dict]:
         """Materialise round ``k``'s state with one action.
 
         Returns the state to use for the next round and the observed
         metrics (``metrics`` maps a name to an aggregate Column evaluated
         over ``state`` while it is being materialised).
         """
-        obs = None
+        seen = None
         if metrics:
-            obs = Observation(f"{self.name}-round-{k}")
-            state = state.observe(obs, *[c.alias(n) for n, c in metrics.items()])
-        if force_save or (self.save_every and k % self.save_every == 0):
-            path = self._path(k)
-            state.write.mode("overwrite").parquet(path)
-            self._written.append(path)
-            result = self.spark.read.parquet(path)
-            self._release_cache()
-            self._prune_saved()
-        else:
-            result = state.persist(StorageLevel.MEMORY_AND_DISK)
-            result.count()
-            self._cached.append(result)
-            if len(self._cached) > 2:
-                self._cached.pop(0).unpersist()
-        return result, (dict(obs.get) if obs is not None else {})
+            seen = Observation(f"{self.name}-round-{k}")
+            state = state.observe(seen, *[c.alias(n) for n, c in metrics.items()])
+        path = self._path(k)
+        state.write.mode("overwrite").parquet(path)
+        self._written.append(path)
+        while len(self._written) > 2 and not self.keep_all:  # older rounds are spent
+            workspace.remove_dir(self.spark, self._written.pop(0))
+        return self.spark.read.parquet(path), (dict(seen.get) if seen is not None else {})
 
     def save(self, k: int, state: DataFrame) -> DataFrame:
         """Write round ``k`` durably (no-op if it is already complete, as when
@@ -120,20 +128,7 @@ class RoundState:
         path = self._path(k)
         if path in self._written or workspace.path_exists(self.spark, f"{path}/_SUCCESS"):
             return self.spark.read.parquet(path)
-        state.write.mode("overwrite").parquet(path)
-        self._written.append(path)
-        self._release_cache()
-        self._prune_saved()
-        return self.spark.read.parquet(path)
-
-    def _release_cache(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
-
-    def _prune_saved(self) -> None:
-        # keep the two most recent saves this run made; older ones are spent
-        while len(self._written) > 2:
-            workspace.remove_dir(self.spark, self._written.pop(0))
+        return self.commit(k, state)[0]
 
 
 def check_limit(k: int, max_rounds: int | None, name: str) -> None:

@@ -5,7 +5,8 @@ session's ``spark.checkpoint.dir`` when not given) and returns its main
 result read back from storage.  Malformed lines are written to
 ``<out_dir>/malformed``.  Iterative jobs keep their round state in
 ``<out_dir>/rounds``: running a job again with the same ``out_dir`` resumes
-from the last saved round and yields the same result.
+from the last saved round and yields the same result.  With other input or
+parameters it is refused, before anything is overwritten.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from graphloom import workspace
 from graphloom.operators import components, graph, paths, patterns, roads
 from graphloom.operators.pagerank import pagerank
+from graphloom.operators.rounds import claim_folder
 from graphloom.sources import lines as L
 
 
@@ -67,6 +69,7 @@ def _counts(spark: SparkSession, edges: DataFrame, out: str) -> DataFrame:
 def follower_components_job(spark: SparkSession, lines: DataFrame,
                             out_dir: str | None = None) -> DataFrame:
     """Components of the delivered follower graph -> ``<out>/components``."""
+    claim_folder(spark, out_dir, lines)
     out = _out(spark, out_dir, "follower-components")
     edges = ingest_edges(spark, lines, f"{out}/ingest").select("src", "dst")
     _counts(spark, edges, out)
@@ -77,6 +80,7 @@ def follower_components_job(spark: SparkSession, lines: DataFrame,
 def follower_pagerank_job(spark: SparkSession, lines: DataFrame,
                           out_dir: str | None = None) -> DataFrame:
     """Thresholded-delta PageRank of the delivered follower graph -> ``<out>/ranks``."""
+    claim_folder(spark, out_dir, lines)
     out = _out(spark, out_dir, "follower-pagerank")
     edges = ingest_edges(spark, lines, f"{out}/ingest").select("src", "dst")
     _counts(spark, edges, out)
@@ -92,6 +96,7 @@ def road_distance_job(spark: SparkSession, arc_lines: DataFrame, node_lines: Dat
     (``<out>/set_aside``) and the distance total (``<out>/total``, 100 per
     unreachable vertex).
     """
+    claim_folder(spark, out_dir, arc_lines, node_lines, source=source)
     out = _out(spark, out_dir, "road-distance")
     arcs = ingest_arcs(spark, arc_lines, f"{out}/ingest_arcs").select("src", "dst", "weight")
     nodes = ingest_nodes(spark, node_lines, f"{out}/ingest_nodes").select("id")
@@ -104,11 +109,33 @@ def road_distance_job(spark: SparkSession, arc_lines: DataFrame, node_lines: Dat
     return dist
 
 
+def road_routes_job(spark: SparkSession, arcs_path: str, nodes_path: str,
+                    out_dir: str | None = None, source: int = 1) -> DataFrame:
+    """The quickest route from ``source`` to every junction it reaches, from road text files
+    -> ``<out>/routes (id, distance, n_arcs, previous)``.
+
+    Also writes the arcs set aside for negative weight (``<out>/set_aside``) and how many
+    lines and arcs were left out, by reason (``<out>/left_out``).
+    """
+    arc_lines, node_lines = L.read_text_lines(spark, arcs_path), L.read_text_lines(spark, nodes_path)
+    claim_folder(spark, out_dir, arc_lines.select("line"), node_lines.select("line"), source=source)
+    out = _out(spark, out_dir, "road-routes")
+    arcs = ingest_arcs(spark, arc_lines, f"{out}/ingest_arcs").select("src", "dst", "weight")
+    nodes = ingest_nodes(spark, node_lines, f"{out}/ingest_nodes").select("id")
+    left_out = [spark.read.parquet(f"{out}/{t}/malformed").select("reason") for t in ("ingest_arcs", "ingest_nodes")]
+    left_out.append(_write(roads.unusable_arcs(arcs), f"{out}/set_aside").select("reason"))
+    _write(left_out[0].unionByName(left_out[1]).unionByName(left_out[2]).groupBy("reason").count(), f"{out}/left_out")
+    routes = paths.shortest_routes(
+        spark, roads.usable_arcs(arcs), roads.road_vertices(nodes, arcs), source, state_dir=f"{out}/rounds")
+    return _write(routes, f"{out}/routes")
+
+
 def follower_pattern_match_job(spark: SparkSession, lines: DataFrame, nodes: DataFrame,
                                pedges: DataFrame, out_dir: str | None = None,
                                modulus: int = 100) -> DataFrame:
     """Graph-simulation matches on the delivered follower graph, ids labelled
     by ``id % modulus`` -> ``<out>/matches``."""
+    claim_folder(spark, out_dir, lines, nodes, pedges, modulus=modulus)
     out = _out(spark, out_dir, "follower-patterns")
     edges = ingest_edges(spark, lines, f"{out}/ingest").select("src", "dst")
     labels = graph.label_by_modulo(graph.vertices_from_edges(edges), modulus)
@@ -123,8 +150,10 @@ def follower_text_files_job(spark: SparkSession, path: str, nodes: DataFrame, pe
 
     Lines are parsed once; everything else starts from the saved edge table.
     """
+    lines = L.read_text_lines(spark, path)
+    claim_folder(spark, out_dir, lines.select("line"), nodes, pedges, modulus=modulus)
     out = _out(spark, out_dir, "follower-files")
-    edges = ingest_edges(spark, L.read_text_lines(spark, path), f"{out}/ingest").select("src", "dst")
+    edges = ingest_edges(spark, lines, f"{out}/ingest").select("src", "dst")
     _counts(spark, edges, out)
     cc = components.connected_components(spark, edges, state_dir=f"{out}/rounds/components")
     ranks = pagerank(spark, edges, state_dir=f"{out}/rounds/ranks")
@@ -139,6 +168,6 @@ def follower_text_files_job(spark: SparkSession, path: str, nodes: DataFrame, pe
 
 __all__ = [
     "ingest_edges", "ingest_arcs", "ingest_nodes", "ingest_labels",
-    "follower_components_job", "follower_pagerank_job", "road_distance_job",
+    "follower_components_job", "follower_pagerank_job", "road_distance_job", "road_routes_job",
     "follower_pattern_match_job", "follower_text_files_job",
 ]

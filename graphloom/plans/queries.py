@@ -15,14 +15,17 @@ are the listed junctions plus every endpoint of any arc.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom import workspace
 from graphloom.operators import components as cc
-from graphloom.operators import follows, graph, paths, patterns, roads
+from graphloom.operators import cycles, follows, graph, neighbours, occurrences, paths, patterns, roads
 from graphloom.operators.pagerank import pagerank as _pagerank
 from graphloom.operators.pagerank import top_ranked
+from graphloom.operators.rounds import claim_folder
 from graphloom.plans import jobs
 from graphloom.sources import lines as L
 from graphloom.sources import tables as T
@@ -157,6 +160,31 @@ def incremental_components(spark: SparkSession, folder: str, out_dir: str | None
     return hourly_components(spark, T.follow_rows(spark, folder), out_dir=out_dir)
 
 
+def strongly_connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of accounts that can all reach one another along follows."""
+    return cycles.strongly_connected_components(spark, T.follow_edges(spark, folder))
+
+
+def clustering_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles at every account, and how closely its neighbours are linked."""
+    return neighbours.clustering_coefficients(spark, T.follow_edges(spark, folder))
+
+
+def core_numbers(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """How deep every account sits in the densely linked core."""
+    return neighbours.core_numbers(spark, T.follow_edges(spark, folder), state_dir=state_dir)
+
+
+def follow_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten accounts most followed by those that each account follows."""
+    return neighbours.recommend_follows(spark, T.follow_edges(spark, folder), 10)
+
+
+def follow_separation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How many hops separate two accounts, over all connected pairs."""
+    return neighbours.separation_quantiles(spark, T.follow_edges(spark, folder))
+
+
 # -- follow rows: maintenance ------------------------------------------------------
 
 
@@ -220,7 +248,8 @@ def road_arc_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def shortest_paths(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Distances from junction 1.  Arcs without a usable weight are saved with their
     reason, and counted by it, in ``set_aside`` and ``set_aside_counts`` of the run's folder."""
-    _, arcs, kept, verts = _road(spark, folder)
+    nodes, arcs, kept, verts = _road(spark, folder)
+    claim_folder(spark, state_dir, nodes, arcs)
     out = (state_dir or workspace.new_run_dir(spark, "shortest-paths")).rstrip("/")
     unusable = roads.unusable_arcs(arcs)
     unusable.write.mode("overwrite").parquet(f"{out}/set_aside")
@@ -247,6 +276,20 @@ def distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return paths.distance_histogram(shortest_paths(spark, folder), 1000)
 
 
+def road_distance_rounds(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """How many junctions get their distance from junction 1 with each further hop.
+
+    The rounds and seconds that this run took itself are saved in ``run`` of its folder.
+    """
+    _, _, kept, verts = _road(spark, folder)
+    out = (out_dir or workspace.new_run_dir(spark, "distance-rounds")).rstrip("/")
+    began = time.monotonic()
+    labels, rounds = paths.path_labels(spark, kept, verts, [1], f"{out}/rounds")
+    spark.createDataFrame([(rounds, time.monotonic() - began)], "rounds long, seconds double").write.mode(
+        "overwrite").parquet(f"{out}/run")
+    return paths.settled_per_round(labels)
+
+
 def road_components(spark: SparkSession, folder: str) -> DataFrame:
     nodes, arcs = T.road_nodes(spark, folder), T.road_arcs(spark, folder)
     return cc.connected_components(spark, arcs, roads.road_vertices(nodes, arcs))
@@ -319,6 +362,20 @@ def pattern_matches(spark: SparkSession, folder: str, state_dir: str | None = No
     return patterns.pattern_matches(spark, *_pattern_inputs(spark, folder), state_dir=state_dir)
 
 
+def pattern_match_state(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every vertex's matches, the deletions among them and its successor counts, per pattern."""
+    state = patterns.match_state(spark, *_pattern_inputs(spark, folder))
+    return workspace.written(state, f"{(out_dir or workspace.new_run_dir(spark, 'match-state')).rstrip('/')}/state")
+
+
+def pattern_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every occurrence of the stored patterns, by delivered labels, with an account per node."""
+    edges = T.follow_edges(spark, folder)
+    labels = graph.vertex_labels_resolved(graph.vertices_from_edges(edges), T.vertex_labels(spark, folder))
+    return occurrences.pattern_occurrences(
+        spark, edges, labels, T.pattern_nodes(spark, folder), T.pattern_edges(spark, folder))
+
+
 def graph_simulation(spark: SparkSession, folder: str) -> DataFrame:
     edges, labels, nodes, pedges = _pattern_inputs(spark, folder)
     m = patterns.pattern_matches(spark, edges, labels, nodes, pedges)
@@ -439,11 +496,11 @@ def follower_pattern_match_job(spark: SparkSession, folder: str, out_dir: str |
 def _stream(spark: SparkSession, folder: str, name: str, columns: list[str]) -> DataFrame:
     """A file stream over one delivered table, a file or a folder of part files (new
     files become new batches)."""
-    path = f"{folder.rstrip('/')}/{name}.parquet"
+    path = f"{folder.rstrip('/')}/{name}"
     return (
-        spark.readStream.schema(spark.read.parquet(path).schema)
+        spark.readStream.schema(spark.read.parquet(f"{path}.parquet").schema)
         .option("maxFilesPerTrigger", 64)
-        .parquet(path)
+        .parquet(f"{path}[.]parquet")  # a stream takes a single file only by a pattern
         .select(*columns)
     )
 
