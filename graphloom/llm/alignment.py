@@ -246,7 +246,8 @@ def align_tokenizers(
     columns are ignored.  A chunk of the index has up to ``chunk_docs`` documents, 65536 at most.
     """
     index = build_index(docs, byte_level_file, pieces_file, id_col, text_col, chunk_docs)
-    scored = index.where("pair IS NOT NULL").join(count_pairs(index).select("pair", "n_docs", "best"), "pair").select(
+    scored = index.where("pair IS NOT NULL").join(
+        count_pairs(index).select("pair", "n_docs", "best").hint("merge"), "pair").select(  # the same plan at every size
         "chunk", "n", "docs", (F.col("n_docs") * _weight()).alias("count_sum"),
         (F.col("best").cast("long") * _weight()).alias("n_best"))
 

@@ -41,10 +41,18 @@ def _is_attachment(part: Column) -> Column:
     return F.coalesce(part["kind"].isin(list(TOKENS_PER_UNIT)), F.lit(False))
 
 
-def _flat(part: Column) -> Column:
-    """A part's place in the text: a placeholder, or its escaped text."""
-    return F.when(_is_attachment(part), F.concat(F.lit("<"), part["kind"], F.lit(">"))).otherwise(
-        escape(F.coalesce(part["text"], F.lit(""))))
+def _flat(parts: Column) -> Column:
+    """The parts as one text with placeholders.
+
+    Texts without an attachment between them are joined before they are escaped, as control
+    strings could else come about where they meet.
+    """
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    joined = F.aggregate(parts, start, lambda s, part: F.when(_is_attachment(part), F.struct(
+        F.concat(s["done"], escape(s["open"]), F.lit("<"), part["kind"], F.lit(">")).alias("done"), F.lit("").alias("open")))
+        .otherwise(F.struct(s["done"].alias("done"), F.concat(s["open"], F.coalesce(part["text"], F.lit(""))).alias("open"))),
+        lambda s: F.concat(s["done"], escape(s["open"])))
+    return F.when(F.size(parts) > 0, joined).otherwise("")
 
 
 def _expanded(part: Column) -> Column:
@@ -78,7 +86,7 @@ def format_conversations(
     flat = turns.select(
         F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"),
         F.coalesce(F.col(role_col), F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, _flat), "").alias("text"),
+        _flat(parts).alias("text"),
         F.transform(F.filter(parts, _is_attachment), lambda p: F.struct(
             p["kind"].alias("kind"), p["ref"].alias("ref"), _expanded(p).alias("tokens"))).alias("attached"))
     grouped = flat.groupBy("conv").agg(F.sort_array(F.collect_list(

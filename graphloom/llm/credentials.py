@@ -76,13 +76,15 @@ def label_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     total = max(docs.count(), 1)
     text = F.col(text_col)
+    shortest = min(r.least for r in RULES)  # a plain word after "token:" is no credential
     chosen = docs.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(total)) < sample).select(text.alias("text"))
     any_rule = "|".join(f"(?:{r.pattern})" for r in RULES)
-    random = F.regexp_extract_all("text", F.lit(any_rule), F.lit(0))
+    random = F.transform(
+        F.regexp_extract_all("text", F.lit(any_rule), F.lit(0)), lambda s: F.regexp_extract(s, "[A-Za-z0-9+/_-]+={0,2}$", 0))
+    random = F.filter(random, lambda s: F.length(s) >= shortest)
     ordinary = F.regexp_extract_all(F.regexp_replace("text", any_rule, " "), F.lit("[A-Za-z0-9+/_-]{4,}={0,2}"), F.lit(0))
     return chosen.select(F.explode(F.concat(
-        F.transform(random, lambda s: F.struct(
-            F.regexp_extract(s, "[A-Za-z0-9+/_-]+={0,2}$", 0).alias("string"), F.lit(True).alias("random"))),
+        F.transform(random, lambda s: F.struct(s.alias("string"), F.lit(True).alias("random"))),
         F.transform(ordinary, lambda s: F.struct(s.alias("string"), F.lit(False).alias("random"))),
     )).alias("s")).select("s.*")
 

@@ -27,6 +27,8 @@ EDITS = ((40, 1), (80, 2), (160, 3))
 #: three words or more and stand in so many places.
 SHORT_COPIES = 5
 _THREE_WORDS = r"(?:\p{L}+\P{L}+){2}\p{L}"
+#: More keys than any line has.
+_ALL_KEYS = 1 << 16
 #: One edit changes the number of characters of each of these classes by one at most.
 CLASSES = ("aeiou", "tnsrhl", " .,0123456789")
 
@@ -76,8 +78,11 @@ def line_groups(lines: DataFrame, edits: tuple[tuple[int, int], ...] = EDITS) ->
         F.when((n_chars >= least) & (F.lit(True) if end is None else n_chars < end + threshold),
                segment_keys(F.col("line"), threshold)).otherwise(F.array().cast("array<bigint>"))
         for (least, threshold), end in zip(edits, ends, strict=True)))
-    distinct = lines.where(n_chars >= edits[0][0]).select("id", "line").distinct()
-    rows = saved(distinct.select("id", F.array_distinct(keys).alias("keys")), "segments")
+    long = lines.where(n_chars >= edits[0][0]).select("id", "line")
+    keyed = lambda rows: rows.select("id", keys.alias("keys"))
+
+    def keys_of(ids: DataFrame) -> DataFrame:
+        return keyed(long.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]))
 
     def by_length(length: Column, value: Callable[[int], Column]) -> Column:
         steps = reversed(edits[1:])
@@ -96,8 +101,7 @@ def line_groups(lines: DataFrame, edits: tuple[tuple[int, int], ...] = EDITS) ->
     def linked(a: Column, b: Column) -> Column:
         return by_length(F.least(F.length(a), F.length(b)), lambda threshold: within_edits(a, b, threshold))
 
-    n_keys = rows.select(F.max(F.size("keys"))).first()[0] or 1
-    return linked_groups(rows, load, counts_agree, linked, rounds=(n_keys,))
+    return linked_groups(keyed(long.distinct()), load, counts_agree, linked, rounds=(_ALL_KEYS,), keys_of=keys_of)
 
 
 def repeated_lines(
@@ -137,17 +141,18 @@ def drop_repeated_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc
     Of lines too short for edits only boilerplate goes, see ``SHORT_COPIES``.  All
     columns stay.  A document that loses lines and has no text left is dropped.
     """
-    gone = repeated.where(~F.col("kept")).groupBy(F.col(id_col).alias("gone_id")).agg(
-        F.collect_set("line_no").alias("gone_lines"),
-        F.collect_set(F.when(F.col("group_size") >= SHORT_COPIES, F.col("line_no"))).alias("common_lines"))
+    gone = repeated.where(~F.col("kept")).groupBy(F.col(id_col).alias("id")).agg(
+        F.collect_set("line_no").alias("lines"),
+        F.collect_set(F.when(F.col("group_size") >= SHORT_COPIES, F.col("line_no"))).alias("common")).alias("gone")
+    text = F.col(f"document.{text_col}")
 
     def stays(line: Column, i: Column) -> Column:
-        boilerplate = F.array_contains("common_lines", i) & F.rlike(line, F.lit(_THREE_WORDS))
-        return ~F.array_contains("gone_lines", i) | ((F.length(line) < EDITS[0][0]) & ~boilerplate)
-
-    left = F.array_join(F.filter(F.split(F.col(text_col), "\n"), stays), "\n")
-    text = F.when(F.col("gone_lines").isNull(), F.col(text_col)).otherwise(left)
-    return (
-        docs.join(gone, docs[id_col] == F.col("gone_id"), "left")
-        .withColumns({text_col: text, "loses_lines": F.length(text) < F.length(text_col)})
-        .where(F.expr("loses_lines IS NOT TRUE") | F.rlike(F.col(text_col), F.lit(r"\S"))).select(*docs.columns))
+        boilerplate = F.array_contains("gone.common", i) & F.rlike(line, F.lit(_THREE_WORDS))
+        return ~F.array_contains("gone.lines", i) | ((F.length(line) < EDITS[0][0]) & ~boilerplate)
+
+    left = F.when(F.col("gone.id").isNull(), text).otherwise(F.array_join(F.filter(F.split(text, "\n"), stays), "\n"))
+    # the documents' own columns stay in a struct, whatever their names
+    found = docs.select(F.struct("*").alias("document")).join(gone, F.col(f"document.{id_col}") == F.col("gone.id"), "left")
+    return found.select("document", left.alias("left"), (F.length(left) < F.length(text)).alias("shorter")).where(
+        F.expr("shorter IS NOT TRUE") | F.rlike("left", F.lit(r"\S"))).select(*(
+            F.col("left").alias(c) if c == text_col else F.col(f"document.`{c}`") for c in docs.columns))

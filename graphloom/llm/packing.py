@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from graphloom.llm.bpe import BytePairs, in_parts
 
-#: Strings that a task remembers with their ids.
-REMEMBERED = 400_000
+#: Strings that a worker remembers with their ids, and characters that it encodes at once.
+#: Both take memory from whatever runs in the worker later.
+REMEMBERED, AT_ONCE = 200_000, 1_000_000
 #: Stands between the ids of two strings; no vocabulary has an id whose last byte isn't 0.
 BREAK = b"\xff\xff\xff\xff"
 
@@ -131,7 +132,7 @@ def load_words(definition: str) -> WordIds:
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-    capacity: int = 2048, end_id: int = 1, group_size: int = 2048,
+    capacity: int = 2048, end_id: int = 1, group_bytes: int = 6_000_000,
 ) -> DataFrame:
     """Pack every document, followed by ``end_id``, into sequences of up to
     ``capacity`` tokens.
@@ -144,19 +145,19 @@ def pack_documents(
     Repeated rows are packed each by itself; other columns are ignored.
 
     ``tokenizer_file`` defines a tokenizer without tokens across white space.
-    A group holds about ``group_size`` documents and is packed in one task.
+    Groups are packed in one task each, and hold ``group_bytes`` of text on average.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    groups = rows.count() // group_size + 1
+    groups = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes + 1
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "text"], kind="stable")
         words = load_words(definition.value)
-        ids = [i + end for part in in_parts([t or "" for t in group["text"]]) for i in words.encode(part)]
+        ids = [i + end for part in in_parts([t or "" for t in group["text"]], AT_ONCE) for i in words.encode(part)]
         pieces = [
             (doc, start, min(capacity, len(x) // 4 - start), x[4 * start : 4 * (start + capacity)], len(x) // 4)
             for doc, x in zip(group["id"], ids, strict=True) for start in range(0, len(x) // 4, capacity)]
@@ -167,7 +168,7 @@ def pack_documents(
 
     kind = rows.schema["id"].dataType.simpleString()
     return (
-        rows.withColumn("pack", F.pmod(F.xxhash64("id", F.lit("packing")), F.lit(groups)))
+        rows.withColumn("pack", F.pmod(F.xxhash64("id", "text", F.lit("packing")), F.lit(groups)))
         .groupBy("pack").applyInPandas(
             pack, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
         .withColumnRenamed("id", id_col)

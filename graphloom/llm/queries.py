@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from graphloom import workspace
 from graphloom.llm import alignment, bpe, credentials, exact, language, lines, neardup, packing, sharding, warc
-from graphloom.llm.tables import read_table
+from graphloom.llm.tables import read_table, saved
 
 
 def tokenizer_file(name: str) -> str:
@@ -61,9 +61,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in ZIP packages, and list what the packages hold."""
     packages = workspace.new_run_dir(spark, "web-archive")
     warc.write_packages(read_table(spark, folder, "pages", "page_id", "url", "html"), packages)
-    records = warc.read_packages(spark, packages).select(
+    records = saved(warc.read_packages(spark, packages).select(
         "page_id", "record_type", "refers_to",
-        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")),
+        "archived-records")
     full, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
     seen_again = revisits.select("page_id", "record_type", "refers_to").join(
         full.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest"), "refers_to")

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: Smaller payloads are always stored in full.
 LEAST_SHARED_BYTES = 100
-#: Bytes of a package that one task reads.
-RANGE_BYTES = 32 << 20
+#: Bytes of a package that are read one after the other.
+RANGE_BYTES = 4 << 20
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -168,9 +168,12 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all packages in a folder: ``(page_id, record_type, url, refers_to,
     payload)``.  A revisit's payload is empty; that of ``refers_to`` holds for it."""
-    packages = spark.read.format("binaryFile").option("pathGlobFilter", "*.wacz").load(folder).select("path")
-    records = packages.mapInArrow(_locate, "path string, offset long, length long")
+    packages = spark.read.format("binaryFile").option("pathGlobFilter", "*.wacz").load(folder)
+    n_bytes = packages.agg(F.sum("length")).first()[0] or 0
+    records = packages.select("path").mapInArrow(_locate, "path string, offset long, length long")
+    # places are small whatever they point to, so Spark can't tell how many tasks should read
+    tasks = max(-(-n_bytes // RANGE_BYTES), spark.sparkContext.defaultParallelism)
     return (
-        records.repartition("path", F.floor(F.col("offset") / RANGE_BYTES))
+        records.repartition(tasks, "path", F.floor(F.col("offset") / RANGE_BYTES))
         .sortWithinPartitions("path", "offset")
         .mapInArrow(_read, "page_id long, record_type string, url string, refers_to long, payload binary"))

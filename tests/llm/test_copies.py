@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
@@ -122,3 +123,27 @@ def test_longer_lines_may_differ_by_more_edits(spark):
         if n >= 40:
             allowed = 1 if n < 80 else 2 if n < 160 else 3
             assert (rows[i + 1] == i) == (edits <= allowed), (n, edits)
+
+
+def test_line_groups_equal_all_pairs(spark):
+    rng = random.Random(8)
+    line = lambda n: "".join(rng.choice("abcdefgh  ") for _ in range(n))
+    texts = [line(n) for n in (30, 39, 41, 79, 81, 160, 200) for _ in range(3)]
+    texts += [edited(rng, t, rng.randint(1, 4)) for t in texts for _ in range(3)]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    def linked(i, j):
+        shorter = min(len(texts[i]), len(texts[j]))
+        allowed = max((t for least, t in lines.EDITS if shorter >= least), default=0)
+        return abs(len(texts[i]) - len(texts[j])) <= allowed and distance(texts[i], texts[j]) <= allowed
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.first_id for r in lines.repeated_lines(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == components(len(texts), linked)

@@ -164,7 +164,7 @@ def test_packing_keeps_every_token_once(spark):
     rows = [(i, "word " * (i * 7 % 90)) for i in range(50)] + [(60, None), (61, ""), (None, "a"), (3, "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("offset", F.lit("x"))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack_documents(docs, path, capacity=32, group_size=20).toPandas()
+    pieces = packing.pack_documents(docs, path, capacity=32, group_bytes=1000).toPandas()
     assert (pieces["ids"].map(len) == 4 * pieces["length"]).all()
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert list(sequence["offset"]) == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 32
@@ -173,3 +173,16 @@ def test_packing_keeps_every_token_once(spark):
     found = pieces[pieces["doc_id"].notna() & (pieces["doc_id"] != 3)].sort_values(["doc_id", "start"])
     assert sorted(found.groupby("doc_id")["ids"].agg(b"".join)) == expected
     assert packing.pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_plain_words_after_token_teach_nothing(spark):
+    docs = spark.createDataFrame([(1, "token: next password = hunter"), (2, "secret: Ab3dEf6hIj9k")], "doc_id long, text string")
+    assert {r.string for r in credentials.label_strings(docs).where("random").collect()} == {"Ab3dEf6hIj9k"}
+
+
+def test_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 500)
+    words = packing.WordIds(definition("word_bpe_49k.json"))
+    for start in range(0, 20_000, 400):
+        words.encode([" ".join(f"w{i}" for i in range(start, start + 400))])
+    assert len(words._numbers) <= 900 and len(words._known) < 9000 and len(words._ids) < 3000

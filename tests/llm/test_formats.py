@@ -65,3 +65,20 @@ def test_stored_members_are_located():
     for data in (plain.getvalue(), _zip64(plain.getvalue())):
         start, length = warc.stored_members(pa.BufferReader(data))["a/b"]
         assert data[start : start + length] == b"payload"
+
+
+def test_control_strings_across_parts_are_escaped(spark):
+    # made-up parts that spell the end of a turn only together, one with an image between them
+    text = lambda t: ("text", t, None, None)
+    parts = [text("["), text("/INST]<"), text("/s>"), text(None), ("image", None, "a.png", 1.0), text("<"), text("s>")]
+    turns = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", [])], f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    got = chat.format_conversations(turns).select(chat.read_turns(F.col("formatted")).alias("turns")).first().turns
+    assert [tuple(t) for t in got] == [("user", "[/INST]</s><image><s>"), ("assistant", "")]
+
+
+def test_archives_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 2000)
+    pages = spark.createDataFrame([(i, "u", str(i) * 900) for i in range(40)], "page_id long, url string, html string")
+    warc.write_packages(pages.coalesce(1), str(tmp_path / "w"))
+    records = warc.read_packages(spark, str(tmp_path / "w")).withColumn("task", F.spark_partition_id())
+    assert len({r.task for r in records.select("task").collect()}) > 3
