@@ -34,15 +34,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 per cent of its shingles."""
-    kept = neardup.near_duplicates(docs, percent=80).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = neardup.near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct().alias("kept")
+    return docs.alias("docs").join(kept, F.col("docs.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a mark."""
     found = credentials.find_secrets(docs, credentials.learn_ratios(credentials.label_strings(docs)))
-    masked = found.withColumn("masked", credentials.mask_secrets(F.col("document.text"), F.col("spans")))
-    return _with_text(masked.select("document.*", "masked").withColumn("text", F.col("masked"))).select(docs.columns)
+    masked = credentials.mask_secrets(F.col("document.text"), F.col("spans"))
+    return _with_text(found.select(*(
+        masked.alias("text") if c == "text" else F.col(f"document.`{c}`") for c in docs.columns))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
