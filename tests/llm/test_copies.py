@@ -146,4 +146,5 @@ def test_line_groups_equal_all_pairs(spark):
 
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.first_id for r in lines.repeated_lines(docs).collect()}
-    assert [got[i] for i in range(len(texts))] == components(len(texts), linked)
+    assert [got[i] for i in range(len(texts))] == components(
+        len(texts), [p for p in itertools.combinations(range(len(texts)), 2) if linked(*p)])
