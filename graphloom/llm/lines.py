@@ -78,11 +78,8 @@ def line_groups(lines: DataFrame, edits: tuple[tuple[int, int], ...] = EDITS) ->
         F.when((n_chars >= least) & (F.lit(True) if end is None else n_chars < end + threshold),
                segment_keys(F.col("line"), threshold)).otherwise(F.array().cast("array<bigint>"))
         for (least, threshold), end in zip(edits, ends, strict=True)))
-    long = lines.where(n_chars >= edits[0][0]).select("id", "line")
-    keyed = lambda rows: rows.select("id", keys.alias("keys"))
-
-    def keys_of(ids: DataFrame) -> DataFrame:
-        return keyed(long.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]))
+    distinct = lines.where(n_chars >= edits[0][0]).select("id", "line").distinct()
+    rows = saved(distinct.select("id", keys.alias("keys")), "segments")
 
     def by_length(length: Column, value: Callable[[int], Column]) -> Column:
         steps = reversed(edits[1:])
@@ -101,7 +98,7 @@ def line_groups(lines: DataFrame, edits: tuple[tuple[int, int], ...] = EDITS) ->
     def linked(a: Column, b: Column) -> Column:
         return by_length(F.least(F.length(a), F.length(b)), lambda threshold: within_edits(a, b, threshold))
 
-    return linked_groups(keyed(long.distinct()), load, counts_agree, linked, rounds=(_ALL_KEYS,), keys_of=keys_of)
+    return linked_groups(rows, load, counts_agree, linked, rounds=(_ALL_KEYS,))
 
 
 def repeated_lines(

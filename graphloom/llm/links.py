@@ -37,7 +37,6 @@ def _mixed_buckets(rows: DataFrame) -> DataFrame:
 def linked_groups(
     rows: DataFrame, content: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column],
     linked: Callable[[Column, Column], Column], rounds: tuple[int, ...],
-    keys_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``(id, component)`` of every id with a true link; the component is the smallest
     id of the group.
@@ -49,8 +48,7 @@ def linked_groups(
 
     ``rounds`` says how many keys each round of comparisons uses; the last one must use
     all.  If a first round uses few, groups of copies form before all their buckets
-    are laid out.  ``keys_of`` finds the ``(id, keys)`` of some ids again, for rows that
-    aren't worth saving.
+    are laid out.
     """
     spark = rows.sparkSession
     groups = spark.createDataFrame([], "id long, component long")
@@ -82,8 +80,7 @@ def linked_groups(
     sizes = left.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("bucket").agg(
         F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
-    left = left.join(main, "bucket")
-    left = saved(left.join(keys_of(left.select("id").distinct()) if keys_of else rows, "id"), "open-buckets")
+    left = saved(left.join(main, "bucket").join(rows, "id"), "open-buckets")
     l = left.join(contents, "id").alias("l")
     r = left.where("component <> main").join(contents, "id").alias("r")
     # the exact test is part of the join, which so yields links only; a pair is tested in
