@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,37 @@ def test_exact_copies(spark, keep, best):
     assert exact.exact_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("largest", [False, True])
+def test_merged_runs_hold_every_text_once(spark, largest):
+    rng = random.Random(8)
+    rows = [(rng.choice([None, rng.randrange(-500, 500)]), bytes([rng.choice([0, 7, 255])] * 3 + [rng.randrange(60)] + [0] * 36))
+            for _ in range(3000)]
+    table = spark.createDataFrame(rows, "id long, key binary").repartition(20).select(
+        "id", "key", F.spark_partition_id().alias("run"), (F.hash("key") % 3).alias("slice"))
+    ids: dict[bytes, list[float]] = {}
+    for i, key in rows:
+        ids.setdefault(key, []).append(float("-inf") if i is None else i)
+    expected = {(key, (max if largest else min)(found), len(found)) for key, found in ids.items()}
+    merged = exact.merge_runs(table, 20, largest).collect()
+    assert {(bytes(r.key), float("-inf") if r.best is None else r.best, r["size"]) for r in merged} == expected
+    assert len(merged) == len(expected)
+
+
+def test_runs_of_many_blocks_merge_in_order(monkeypatch):
+    monkeypatch.setattr(exact, "BLOCK_ROWS", 4)
+    rng = np.random.default_rng(9)
+    texts = np.ones(600, exact._TEXT)
+    texts["key"] = [b"%03d" % n for n in rng.integers(0, 200, 600)]
+    texts["best"] = range(600)
+    runs = [list(exact._packed(exact._merge([(0, 0, part)], False))) for part in np.split(texts, 6)]
+    # each run comes as one part; cut it into blocks as longer runs are
+    blocks = [(0, 0, cut) for run in runs for _, _, whole in exact._blocks(run) for cut in np.array_split(whole, 9)]
+    blocks.sort(key=lambda part: part[2]["key"][0])
+    merged = np.concatenate([part for _, _, part in exact._blocks(exact._packed(exact._merge(blocks, False)))])
+    keys, first, sizes = np.unique(texts["key"], return_index=True, return_counts=True)
+    assert (merged["key"] == keys).all() and (merged["best"] == first).all() and (merged["size"] == sizes).all()
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_near_copies_equal_all_pairs(spark, percent):
     rng = random.Random(11)
