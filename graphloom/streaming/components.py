@@ -3,8 +3,8 @@
 A batch is merged by relabelling its edges with the current components, running
 components on that small label graph, and mapping every old label to its new,
 smaller one; old components are closed sets, so the result equals a full
-recomputation over all edges seen so far.  Each batch is committed as a version of
-the table (see :mod:`graphloom.streaming.versions`), so a restart resumes after the
+recomputation over all edges seen so far.  Each batch commits the rows that it changes
+as a version of the table (see :mod:`graphloom.streaming.versions`), so a restart resumes after the
 last committed batch.
 """
 
@@ -18,15 +18,15 @@ from graphloom.operators.components import connected_components
 from graphloom.operators.graph import vertices_from_edges
 from graphloom.streaming.follows import run_available
 from graphloom.streaming.upsert import batch_numbers, hour_batches
-from graphloom.streaming.versions import VersionedTable
+from graphloom.streaming.versions import FallingTable
 
 
-def component_table(spark: SparkSession, out: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out}/components", "id bigint, component bigint")
+def component_table(spark: SparkSession, out: str) -> FallingTable:
+    return FallingTable(spark, f"{out}/components", "component")
 
 
-def merge_edges(spark: SparkSession, table: DataFrame, edges: DataFrame) -> DataFrame:
-    """The component table after a batch of ``(src, dst)`` edges."""
+def changed_components(spark: SparkSession, table: DataFrame, edges: DataFrame) -> DataFrame:
+    """The rows of the component table that a batch of ``(src, dst)`` edges adds or changes."""
     comp = table.select(F.col("id").alias("x"), F.col("component").alias("c"))
     labelled = (
         edges.select("src", "dst")
@@ -36,12 +36,17 @@ def merge_edges(spark: SparkSession, table: DataFrame, edges: DataFrame) -> Data
         .select("src", F.coalesce("c", "dst").alias("dst"))
     )
     relabel = connected_components(spark, labelled)
-    old = table.join(relabel.select(F.col("id").alias("component"), F.col("component").alias("n")),
-                     "component", "left").select(
-        "id", F.coalesce("n", "component").alias("component"))
+    fallen = relabel.where("component < id").select(F.col("id").alias("component"), F.col("component").alias("n"))
+    old = table.join(fallen, "component").select("id", F.col("n").alias("component"))
     new_ids = vertices_from_edges(edges).join(table.select("id"), "id", "left_anti")
-    new = new_ids.join(relabel, "id")
-    return old.unionByName(new)
+    return old.unionByName(new_ids.join(relabel, "id"))
+
+
+def apply_edges(spark: SparkSession, table: FallingTable, version: int, rows: DataFrame) -> None:
+    """Commit the component table after a batch of follow rows."""
+    now = table.current().persist()
+    table.add(version, changed_components(spark, now, rows), rows)
+    now.unpersist()
 
 
 def stream_components(spark: SparkSession, stream: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -56,7 +61,7 @@ def stream_components(spark: SparkSession, stream: DataFrame, out_dir: str | Non
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id not in table.versions():
             batch = batch.select("src", "dst", "loaded_at").persist()
-            table.commit(batch_id, merge_edges(spark, table.current(), batch), batch)
+            apply_edges(spark, table, batch_id, batch)
             batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(apply), f"{out}/checkpoint")
@@ -78,6 +83,6 @@ def hourly_components(
         new = table.without_applied(keyed.where(F.col("_batch") == b).drop("_batch")).persist()
         if not new.isEmpty():
             done = table.versions()
-            table.commit(done[-1] + 1 if done else 1, merge_edges(spark, table.current(), new), new)
+            apply_edges(spark, table, done[-1] + 1 if done else 1, new)
         new.unpersist()
     return table.current()

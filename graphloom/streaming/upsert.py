@@ -3,10 +3,10 @@
 The table has one row per ``(src, dst)``: ``n_rows``, ``first_created_at``,
 ``last_created_at`` and ``last_loaded_at``.  A batch of deliveries is first
 aggregated per pair (partial aggregation before the shuffle), then merged
-with the current table by a full outer join on the key: counts add, first
-and last times take the lesser and greater non-NULL value.  The merge is
-associative and commutative per key, so applying consecutive delivery hours
-together equals applying them one hour at a time.
+with the buckets of the table that hold its pairs: counts add, first and last
+times take the lesser and greater non-NULL value.  The merge is associative and
+commutative per key, so applying consecutive delivery hours together equals
+applying them one hour at a time.
 
 Each batch is committed as a version of the table together with its delivery
 hours (see :mod:`graphloom.streaming.versions`); rows of committed hours are
@@ -21,37 +21,29 @@ from pyspark.sql import functions as F
 
 from graphloom import workspace
 from graphloom.operators.follows import PAIR_COLUMNS, pair_aggs
-from graphloom.streaming.versions import VersionedTable
+from graphloom.operators.hubs import shuffle_parts
+from graphloom.streaming.versions import BucketTable
 
 
-def merge_pairs(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge per-pair batch aggregates into the pair table."""
-    o, b = table.alias("o"), batch.alias("b")
-    j = o.join(b, (F.col("o.src") == F.col("b.src")) & (F.col("o.dst") == F.col("b.dst")), "full")
-    return j.select(
-        F.coalesce("o.src", "b.src").alias("src"),
-        F.coalesce("o.dst", "b.dst").alias("dst"),
-        (F.coalesce("o.n_rows", F.lit(0)) + F.coalesce("b.n_rows", F.lit(0))).alias("n_rows"),
-        F.least("o.first_created_at", "b.first_created_at").alias("first_created_at"),
-        F.greatest("o.last_created_at", "b.last_created_at").alias("last_created_at"),
-        F.greatest("o.last_loaded_at", "b.last_loaded_at").alias("last_loaded_at"),
-    )
+def _merge_aggs() -> list:
+    """How the rows of one pair become one."""
+    return [F.sum("n_rows").alias("n_rows"), F.min("first_created_at").alias("first_created_at"),
+            F.max("last_created_at").alias("last_created_at"), F.max("last_loaded_at").alias("last_loaded_at")]
 
 
-def pair_table(spark: SparkSession, out: str) -> VersionedTable:
-    return VersionedTable(
+def pair_table(spark: SparkSession, out: str) -> BucketTable:
+    return BucketTable(
         spark, f"{out}/pairs", "src bigint, dst bigint, n_rows bigint, first_created_at timestamp_ntz, "
-        "last_created_at timestamp_ntz, last_loaded_at timestamp_ntz")
+        "last_created_at timestamp_ntz, last_loaded_at timestamp_ntz", ["src", "dst"], shuffle_parts(spark))
 
 
-def apply_batch(table: VersionedTable, rows: DataFrame) -> None:
+def apply_batch(table: BucketTable, rows: DataFrame) -> None:
     """Upsert the hours of ``rows`` that aren't applied yet."""
     rows = table.without_applied(rows).persist()
     if not rows.isEmpty():
         done = table.versions()
         batch = rows.groupBy("src", "dst").agg(*pair_aggs()).select(*PAIR_COLUMNS)
-        merged = merge_pairs(table.current(), batch) if done else batch
-        table.commit(done[-1] + 1 if done else 1, merged.select(*PAIR_COLUMNS), rows)
+        table.merge(done[-1] + 1 if done else 1, batch, _merge_aggs(), rows)
     rows.unpersist()
 
 

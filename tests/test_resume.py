@@ -138,3 +138,40 @@ def test_text_files_job_equals_the_single_jobs(spark, tmp_path):
     rows = {r["id"]: r for r in jobs.follower_text_files_job(spark, str(tmp_path), nodes, pedges, out).collect()}
     assert {i: (r["component"], r["patterns"]) for i, r in rows.items()} == {1: (1, ["p"]), 2: (1, []), 5: (5, []), 6: (5, [])}
     assert [r["line"] for r in spark.read.parquet(f"{out}/ingest/malformed").collect()] == ["bad"]
+
+
+def test_upsert_rewrites_only_buckets_of_new_rows(spark, tmp_path):
+    from graphloom.streaming.upsert import apply_batch, pair_table
+
+    def rows(hour, *pairs):
+        return spark.createDataFrame(pairs, "src bigint, dst bigint").selectExpr(
+            "*", "CAST(NULL AS timestamp_ntz) AS created_at", f"TIMESTAMP_NTZ'2026-01-01 0{hour}:00:00' AS loaded_at")
+
+    table = pair_table(spark, str(tmp_path))
+    apply_batch(table, rows(1, *((i, i + 1) for i in range(200))))
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.glob("pairs/version=1/table/bucket=*")}
+    apply_batch(table, rows(2, (5, 6), (5, 6)))
+    apply_batch(table, rows(2, (7, 8)))  # this hour is applied already
+    assert len(files) == 8 and len(list(tmp_path.glob("pairs/version=2/table/bucket=*"))) == 1
+    assert {p: p.stat().st_mtime_ns for p in files} == files
+    counts = {(r["src"], r["n_rows"]) for r in table.current().collect()}
+    assert counts == {(i, 3 if i == 5 else 1) for i in range(200)}
+    for hour in (3, 4):
+        apply_batch(table, rows(hour, (5, 6)))
+    assert len(list(tmp_path.glob("pairs/version=*/table/bucket=*"))) == 9  # one version back stays readable
+    assert table.current().where("src = 5").first()["n_rows"] == 5
+
+
+def test_component_table_is_compacted(spark, tmp_path, monkeypatch):
+    from graphloom.streaming.components import apply_edges, component_table
+    from graphloom.streaming.versions import FallingTable
+
+    monkeypatch.setattr(FallingTable, "COMPACT_EVERY", 2)
+    table = component_table(spark, str(tmp_path))
+    batches = [[(5, 6), (8, 9)], [(6, 7)], [(4, 5)], [(9, 4), (1, 1)]]
+    for version, pairs in enumerate(batches, 1):
+        apply_edges(spark, table, version, spark.createDataFrame(pairs, "src bigint, dst bigint").selectExpr(
+            "*", f"TIMESTAMP_NTZ'2026-01-01 0{version}:00:00' AS loaded_at"))
+    assert sorted(spark_rows(table.current())) == [(1, 1), *((i, 4) for i in range(4, 10))]
+    sizes = [spark.read.parquet(f"{tmp_path}/components/version={v}/table").count() for v in range(1, 5)]
+    assert sizes == [4, 1, 6, 3]  # changed rows, and the whole table in the third
