@@ -45,7 +45,7 @@ def broadcast_if_small(df: DataFrame, what: str) -> DataFrame:
     return F.broadcast(df) if n <= MAX_BROADCAST_PATTERN_ROWS else df
 
 
-def _required(pedges: DataFrame) -> DataFrame:
+def required_successors(pedges: DataFrame) -> DataFrame:
     """Pattern edges as ``(pattern_name, pattern_id, q)``, broadcast if small."""
     return broadcast_if_small(pedges.select(
         "pattern_name", F.col("pattern_src").alias("pattern_id"),
@@ -112,10 +112,10 @@ def violations(edges: DataFrame, pedges: DataFrame, matches: DataFrame,
                required: DataFrame | None = None) -> DataFrame:
     """Pairs of ``matches`` lacking a matched successor for some pattern edge.
 
-    ``required`` is ``_required(pedges)``, passed in by loops that reuse it.
+    ``required`` is ``required_successors(pedges)``, passed in by loops that reuse it.
     """
     if required is None:
-        required = _required(pedges)
+        required = required_successors(pedges)
     need = matches.join(required, ["pattern_name", "pattern_id"])
     return (
         need.join(_supported(edges, matches), ["pattern_name", "q", "id"], "left_anti")
@@ -151,7 +151,7 @@ def pattern_matches(
     """
     rounds = RoundState(spark, "patterns", state_dir, keep_all=True)
     rounds.check_input(edges.select("src", "dst"), labels.select("id", "label"), nodes, pedges)
-    required = _required(pedges)
+    required = required_successors(pedges)
     counter = ["pattern_name", "q", "id"]
     if not workspace.path_exists(spark, f"{rounds.state_dir}/support/_SUCCESS"):
         cand = workspace.written(candidates(edges, labels, nodes, pedges), f"{rounds.state_dir}/candidates")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from graphloom import workspace
 from graphloom.operators import components as cc
-from graphloom.operators import cycles, follows, graph, neighbours, occurrences, paths, patterns, roads
+from graphloom.operators import alike, arrivals, cycles, follows, graph, neighbours, occurrences, paths, patterns, roads
 from graphloom.operators.pagerank import pagerank as _pagerank
 from graphloom.operators.pagerank import top_ranked
 from graphloom.operators.rounds import claim_folder
@@ -180,6 +180,11 @@ def follow_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.recommend_follows(spark, T.follow_edges(spark, folder), 10)
 
 
+def coordinated_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """All pairs of accounts that follow largely the same accounts."""
+    return alike.coordinated_accounts(spark, T.follow_edges(spark, folder))
+
+
 def follow_separation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """How many hops separate two accounts, over all connected pairs."""
     return neighbours.separation_quantiles(spark, T.follow_edges(spark, folder))
@@ -368,6 +373,12 @@ def pattern_match_state(spark: SparkSession, folder: str, out_dir: str | None =
     return workspace.written(state, f"{(out_dir or workspace.new_run_dir(spark, 'match-state')).rstrip('/')}/state")
 
 
+def pattern_first_matches(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """When each account first matched each pattern node as follow rows were delivered."""
+    _, labels, nodes, pedges = _pattern_inputs(spark, folder)
+    return arrivals.first_matches(spark, T.follow_rows(spark, folder), labels, nodes, pedges, state_dir=state_dir)
+
+
 def pattern_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """Every occurrence of the stored patterns, by delivered labels, with an account per node."""
     edges = T.follow_edges(spark, folder)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import random
 from collections import Counter, defaultdict, deque
 
 import pytest
 
-from graphloom.operators import cycles, graph, neighbours, occurrences, paths, patterns
+from graphloom.operators import alike, arrivals, cycles, graph, neighbours, occurrences, paths, patterns
 from tests.brute import simulation
 
 EDGES = "src bigint, dst bigint"
@@ -207,3 +208,40 @@ def test_updates_see_old_and_new_values(spark):
 
     got = graph.join_vertices(vertices, table, {"a": F.col("old.a") + F.col("new.a"), "b": F.col("old.a")})
     assert _rows(got) == {(1, 15, 5), (2, 6, 1)}
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.7])
+def test_coordinated_accounts(spark, similarity):
+    rng = random.Random(12)
+    edges = _graph(9, n=80, m=400)
+    for a in range(100, 130):  # made-up accounts run together: copies of a few lists, some changed
+        shared = random.Random(a % 4).sample(range(80), 4 + 3 * (a % 4))
+        edges += [(a, c if rng.random() < 0.8 else rng.randrange(80)) for c in shared]
+    follows = defaultdict(set)
+    for s, d in edges:
+        if s != d:
+            follows[s].add(d)
+    expected = {}
+    for a, b in itertools.combinations(sorted(follows), 2):
+        common, either = len(follows[a] & follows[b]), len(follows[a] | follows[b])
+        if common >= 5 and common / either >= similarity:
+            expected[a, b] = (common, common / either)
+    got = alike.coordinated_accounts(spark, spark.createDataFrame(edges, EDGES), similarity=similarity).collect()
+    assert {(r["a"], r["b"]): (r["n_common"], r["similarity"]) for r in got} == expected
+    assert len(got) == len(expected) > 10
+
+
+def test_first_matches(spark, patterned, tmp_path):
+    edges, labels, tables = patterned
+    start, rng = dt.datetime(2026, 1, 1), random.Random(13)
+    rows = [(s, d, start + dt.timedelta(hours=rng.randrange(30))) for s, d in edges * 2]
+    expected = {}
+    for hour in range(30):
+        now = [(s, d) for s, d, t in rows if t <= start + dt.timedelta(hours=hour)]
+        there = {v for e in now for v in e}
+        for match in simulation(now, {v: labels[v] for v in there}, NODES, NEEDS):
+            expected.setdefault(match, start + dt.timedelta(hours=hour))
+    delivered = spark.createDataFrame(rows, EDGES + ", loaded_at timestamp_ntz")
+    for _ in range(2):  # the second run goes on from the first one's folder
+        got = arrivals.first_matches(spark, delivered, *tables[1:], state_dir=str(tmp_path / "state"))
+        assert {tuple(r)[:3]: r["first_matched_at"] for r in got.collect()} == expected
