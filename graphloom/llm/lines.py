@@ -6,6 +6,10 @@ Feng, "Pass-Join", 2011).  Segments have fixed places for each length of line, s
 line looks for those of its own length and of slightly shorter lines, at few places
 each.  Lines that share a segment are compared by their edit distance.
 
+Few lines are like any other.  A first pass finds those that may be, by segments counted
+from the nearer end of the line, whose places hardly depend on its length: a third of
+the keys or less.
+
 Everything is a DataFrame expression.
 """
 
@@ -54,6 +58,46 @@ def segment_keys(line: Column, threshold: int) -> Column:
     return _with(F.length(line), lambda n: F.transform(places, lambda place: key(n, place)))
 
 
+def outer_keys(line: Column, edits: tuple[tuple[int, int], ...]) -> Column:
+    """Keys of parts near both ends of a line.  Two lines within the ``edits`` for the
+    shorter one have a key in common.
+
+    Lines of similar length are cut alike, into one segment more than edits.  Half of the
+    segments count from the start and half from the end.  In one of the halves edits are
+    fewer than segments, so there the ``i``-th segment stands unchanged after ``i`` edits,
+    for some ``i``.
+    """
+    most = edits[-1][1]
+
+    def step(n: Column) -> Column:  # lengths are alike if their first three binary digits are
+        return F.pow(F.lit(2), F.greatest(F.length(F.bin(n)) - 3, F.lit(most.bit_length()))).cast("int")
+
+    def places(threshold: int) -> Column:
+        ends = {1: threshold // 2 + 1, -1: (threshold + 1) // 2}
+        return F.array(*(
+            F.struct(F.lit(threshold + 1).alias("parts"), F.lit(end).alias("end"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
+            for end, count in ends.items() for i in range(count) for shift in range(-i, i + 1)))
+
+    def key(least: Column, place: Column) -> Column:
+        width = F.floor(least / place["parts"]).cast("int")
+        start = F.when(place["end"] > 0, place["i"] * width).otherwise(F.length(line) - (place["i"] + 1) * width)
+        return F.xxhash64(least, place["end"], place["i"], F.substring(line, start + place["shift"] + 1, width))
+
+    def keys(least: Column) -> Column:
+        return F.transform(by_length(edits, least + step(least) - 1, places), lambda place: key(least, place))
+
+    # a shorter line within the edits may be cut by the next lower length
+    n = F.length(line)
+    lengths = F.array_distinct(F.array(*(m - m % step(m) for m in (n, F.greatest(n - most, F.lit(edits[0][0]))))))
+    return F.flatten(F.transform(lengths, keys))
+
+
+def by_length(edits: tuple[tuple[int, int], ...], length: Column, value: Callable[[int], Column]) -> Column:
+    """``value`` of the threshold for lines of this length."""
+    steps = reversed(edits[1:])
+    return F.coalesce(*(F.when(length >= least, value(t)) for least, t in steps), value(edits[0][1]))
+
+
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, wherever the optimizer moves it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -65,6 +109,13 @@ def within_edits(a: Column, b: Column, threshold: int) -> Column:
     return F.levenshtein(a, b, threshold) >= 0  # -1 beyond the threshold
 
 
+def _sharing_a_part(rows: DataFrame) -> DataFrame:
+    """The ids of the rows ``(id, keys)`` that have a key in common with another id."""
+    dealt = rows.select("id", F.explode(F.array_distinct("keys")).alias("key")).repartition("key")
+    shared = dealt.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("last")).where("least < last")
+    return saved(dealt.join(shared.hint("shuffle_hash"), "key", "left_semi").select("id").distinct(), "likely-lines")
+
+
 def line_groups(lines: DataFrame, edits: tuple[tuple[int, int], ...] = EDITS) -> DataFrame:
     """``(id, component)`` of the lines ``(id, line)`` within ``edits`` of another one,
     directly or through others.  Rows of equal id are copies.
@@ -78,17 +129,15 @@ def line_groups(lines: DataFrame, edits: tuple[tuple[int, int], ...] = EDITS) ->
         F.when((n_chars >= least) & (F.lit(True) if end is None else n_chars < end + threshold),
                segment_keys(F.col("line"), threshold)).otherwise(F.array().cast("array<bigint>"))
         for (least, threshold), end in zip(edits, ends, strict=True)))
-    distinct = lines.where(n_chars >= edits[0][0]).select("id", "line").distinct()
-    rows = saved(distinct.select("id", keys.alias("keys")), "segments")
-
-    def by_length(length: Column, value: Callable[[int], Column]) -> Column:
-        steps = reversed(edits[1:])
-        return F.coalesce(*(F.when(length >= least, value(t)) for least, t in steps), value(edits[0][1]))
+    long_lines = lines.where(n_chars >= edits[0][0]).select("id", "line")
+    likely = _sharing_a_part(long_lines.select("id", outer_keys(F.col("line"), edits).alias("keys")).distinct())
+    # copies go before texts are shuffled; the hints keep the plans alike at every size
+    found = long_lines.dropDuplicates(["id"]).join(likely.hint("merge"), "id", "left_semi")
+    rows = saved(found.select("id", "line", keys.alias("keys")), "segments")
 
     def load(ids: DataFrame) -> DataFrame:
-        # the hint keeps the plan alike at every size
-        found = lines.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
-        counts = F.array(*(F.length(F.translate("line", c, "")) for c in CLASSES), by_length(n_chars, F.lit))
+        found = rows.join(ids.hint("merge"), "id", "left_semi")
+        counts = F.array(*(F.length(F.translate("line", c, "")) for c in CLASSES), by_length(edits, n_chars, F.lit))
         return found.select("id", F.col("line").alias("content"), counts.alias("detail"))
 
     def counts_agree(a: Column, b: Column) -> Column:
@@ -96,9 +145,9 @@ def line_groups(lines: DataFrame, edits: tuple[tuple[int, int], ...] = EDITS) ->
             F.abs(a[i] - b[i]) <= F.least(a[len(CLASSES)], b[len(CLASSES)]) for i in range(len(CLASSES))))
 
     def linked(a: Column, b: Column) -> Column:
-        return by_length(F.least(F.length(a), F.length(b)), lambda threshold: within_edits(a, b, threshold))
+        return by_length(edits, F.least(F.length(a), F.length(b)), lambda threshold: within_edits(a, b, threshold))
 
-    return linked_groups(rows, load, counts_agree, linked, rounds=(_ALL_KEYS,))
+    return linked_groups(rows.select("id", "keys"), load, counts_agree, linked, rounds=(_ALL_KEYS,))
 
 
 def repeated_lines(

@@ -114,6 +114,19 @@ def test_edit_distance_and_segments(spark, threshold):
     assert found.where("expected AND NOT share").count() == 0
 
 
+def test_lines_within_edits_share_an_outer_part(spark):
+    rng = random.Random(6)
+    steps = ((6, 1), (14, 2), (30, 3))
+    rows = [(a, edited(rng, a, rng.randint(0, 3))) for a in (
+        "".join(rng.choice("ab\u00e9") for _ in range(rng.choice((rng.randint(6, 70), rng.randint(6, 300))))) for _ in range(6000))]
+    a, b = F.col("a"), F.col("b")
+    allowed = lines.by_length(steps, F.least(F.length(a), F.length(b)), F.lit)
+    near = spark.createDataFrame(rows, "a string, b string").where((F.length(b) >= 6) & (F.levenshtein(a, b) <= allowed))
+    share = F.arrays_overlap(lines.outer_keys(a, steps), lines.outer_keys(b, steps))
+    assert near.count() > 3000
+    assert near.where(~share).count() == 0
+
+
 def test_repeated_lines(spark):
     rng = random.Random(4)
     long = ["".join(rng.choice("abcdefgh ") for _ in range(60)) for _ in range(6)]
