@@ -15,7 +15,7 @@ Everything is a DataFrame expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -58,41 +58,47 @@ def segment_keys(line: Column, threshold: int) -> Column:
     return _with(F.length(line), lambda n: F.transform(places, lambda place: key(n, place)))
 
 
-def outer_keys(line: Column, edits: tuple[tuple[int, int], ...]) -> Column:
-    """Keys of parts near both ends of a line.  Two lines within the ``edits`` for the
-    shorter one have a key in common.
+def outer_keys(lines: DataFrame, edits: tuple[tuple[int, int], ...]) -> DataFrame:
+    """``(id, keys)`` of parts near both ends of the lines ``(id, line)``.  Two lines within
+    the ``edits`` for the shorter one have a key in common.  A line has one or two rows.
 
     Lines of similar length are cut alike, into one segment more than edits.  Half of the
     segments count from the start and half from the end.  In one of the halves edits are
     fewer than segments, so there the ``i``-th segment stands unchanged after ``i`` edits,
-    for some ``i``.
+    for some ``i``.  That also holds of shorter segments, so long lines aren't read whole.
     """
     most = edits[-1][1]
-
-    def step(n: Column) -> Column:  # lengths are alike if their first three binary digits are
-        return F.pow(F.lit(2), F.greatest(F.length(F.bin(n)) - 3, F.lit(most.bit_length()))).cast("int")
-
-    def places(threshold: int) -> Column:
-        ends = {1: threshold // 2 + 1, -1: (threshold + 1) // 2}
+    # lengths are alike if their first three binary digits are; each kind is named by its least
+    steps = [(n - n % (1 << max(n.bit_length() - 3, most.bit_length())), t) for n, t in edits]
+    widths = {t: least // (t + 1) for least, t in steps}
+    outer = F.lit(max((t // 2 + 1) * (width + 1) for t, width in widths.items()))
+
+    def kind(n: Column) -> Column:
+        step = F.pow(F.lit(2), F.greatest(F.length(F.bin(n)) - 3, F.lit(most.bit_length()))).cast("int")
+        return n - n % step
+
+    def keys(threshold: int) -> Column:
+        width = widths[threshold]
+        from_start = [(i, "head", i * width + 1) for i in range(threshold // 2 + 1)]
+        from_end = [(-i, "tail", -i * width) for i in range(1, (threshold + 1) // 2 + 1)]
         return F.array(*(
-            F.struct(F.lit(threshold + 1).alias("parts"), F.lit(end).alias("end"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
-            for end, count in ends.items() for i in range(count) for shift in range(-i, i + 1)))
+            F.xxhash64("kind", F.lit(i), F.substring(text, start + shift, width))
+            for i, text, start in from_start + from_end for shift in _shifts(i)))
 
-    def key(least: Column, place: Column) -> Column:
-        width = F.floor(least / place["parts"]).cast("int")
-        start = F.when(place["end"] > 0, place["i"] * width).otherwise(F.length(line) - (place["i"] + 1) * width)
-        return F.xxhash64(least, place["end"], place["i"], F.substring(line, start + place["shift"] + 1, width))
+    ends = lines.select("id", F.left("line", outer).alias("head"), F.right("line", outer).alias("tail"), F.length("line").alias("n"))
+    # a shorter line within the edits may be of the kind below
+    kinds = F.array_distinct(F.array(kind(F.col("n")), kind(F.greatest(F.col("n") - most, F.lit(edits[0][0])))))
+    return ends.select("id", "head", "tail", F.explode(kinds).alias("kind")).select(
+        "id", by_length(steps, F.col("kind"), keys).alias("keys"))
 
-    def keys(least: Column) -> Column:
-        return F.transform(by_length(edits, least + step(least) - 1, places), lambda place: key(least, place))
 
-    # a shorter line within the edits may be cut by the next lower length
-    n = F.length(line)
-    lengths = F.array_distinct(F.array(*(m - m % step(m) for m in (n, F.greatest(n - most, F.lit(edits[0][0]))))))
-    return F.flatten(F.transform(lengths, keys))
+def _shifts(i: int) -> range:
+    """How far edits before the ``i``-th segment may move it; those from the end count from -1."""
+    before = i if i >= 0 else -i - 1
+    return range(-before, before + 1)
 
 
-def by_length(edits: tuple[tuple[int, int], ...], length: Column, value: Callable[[int], Column]) -> Column:
+def by_length(edits: Sequence[tuple[int, int]], length: Column, value: Callable[[int], Column]) -> Column:
     """``value`` of the threshold for lines of this length."""
     steps = reversed(edits[1:])
     return F.coalesce(*(F.when(length >= least, value(t)) for least, t in steps), value(edits[0][1]))
@@ -130,7 +136,7 @@ def line_groups(lines: DataFrame, edits: tuple[tuple[int, int], ...] = EDITS) ->
                segment_keys(F.col("line"), threshold)).otherwise(F.array().cast("array<bigint>"))
         for (least, threshold), end in zip(edits, ends, strict=True)))
     long_lines = lines.where(n_chars >= edits[0][0]).select("id", "line")
-    likely = _sharing_a_part(long_lines.select("id", outer_keys(F.col("line"), edits).alias("keys")).distinct())
+    likely = _sharing_a_part(outer_keys(long_lines, edits).distinct())
     # copies go before texts are shuffled; the hints keep the plans alike at every size
     found = long_lines.dropDuplicates(["id"]).join(likely.hint("merge"), "id", "left_semi")
     rows = saved(found.select("id", "line", keys.alias("keys")), "segments")

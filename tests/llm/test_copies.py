@@ -121,10 +121,11 @@ def test_lines_within_edits_share_an_outer_part(spark):
         "".join(rng.choice("ab\u00e9") for _ in range(rng.choice((rng.randint(6, 70), rng.randint(6, 300))))) for _ in range(6000))]
     a, b = F.col("a"), F.col("b")
     allowed = lines.by_length(steps, F.least(F.length(a), F.length(b)), F.lit)
-    near = spark.createDataFrame(rows, "a string, b string").where((F.length(b) >= 6) & (F.levenshtein(a, b) <= allowed))
-    share = F.arrays_overlap(lines.outer_keys(a, steps), lines.outer_keys(b, steps))
+    near = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "id long, a string, b string").where(
+        (F.length(b) >= 6) & (F.levenshtein(a, b) <= allowed))
+    keys = [lines.outer_keys(near.select("id", c.alias("line")), steps).select("id", F.explode("keys")) for c in (a, b)]
     assert near.count() > 3000
-    assert near.where(~share).count() == 0
+    assert keys[0].intersect(keys[1]).select("id").distinct().count() == near.count()
 
 
 def test_repeated_lines(spark):
