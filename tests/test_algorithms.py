@@ -67,6 +67,25 @@ def test_hub_is_split_over_salts(spark):
     hubs.unpersist()
 
 
+def test_links_without_hubs_stay_in_place(spark):
+    from graphloom.operators.hubs import hub_links
+
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        hubs = hub_links(spark, _df(spark, [(i, (i + 1) % 50) for i in range(50)], "src bigint, dst bigint"))
+        joined = hubs.join(_df(spark, [(3, 1.0), (7, 2.0)], "src bigint, x double"))
+        assert sorted(spark_rows(joined.select("src", "dst", "x"))) == [(3, 4, 1.0), (7, 8, 2.0)]
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        above = plan[plan.index("SortMergeJoin"):plan.index("InMemoryTableScan")]
+        assert "Exchange" not in above and "Sort [" not in above
+        hubs.unpersist()
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_hub_pagerank_and_hops(spark):
     edges = _hub_graph()
     e = _df(spark, edges, "src bigint, dst bigint")
