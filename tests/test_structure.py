@@ -10,6 +10,7 @@ from collections import Counter, defaultdict, deque
 import pytest
 
 from graphloom.operators import alike, arrivals, cycles, graph, neighbours, occurrences, paths, patterns
+from graphloom.operators.rounds import RoundLimitReached
 from tests.brute import simulation
 
 EDGES = "src bigint, dst bigint"
@@ -88,6 +89,15 @@ def test_cores(spark):
     assert _rows(neighbours.core_numbers(spark, spark.createDataFrame(edges, EDGES))) == set(core.items())
 
 
+def test_only_fallen_cores_are_sent(spark, tmp_path):
+    path = spark.createDataFrame([(i, i + 1) for i in range(20)], EDGES)
+    with pytest.raises(RoundLimitReached):
+        neighbours.core_numbers(spark, path, state_dir=str(tmp_path), max_rounds=3)
+    # a path comes undone from its two ends
+    assert spark.read.parquet(f"{tmp_path}/round-000003").where("core < before").count() == 2
+    assert _rows(neighbours.core_numbers(spark, path, state_dir=str(tmp_path))) == {(i, 1) for i in range(21)}
+
+
 def test_recommendations(spark):
     edges = _graph(4, n=60, m=200)
     follows = defaultdict(set)
