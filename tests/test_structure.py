@@ -112,6 +112,15 @@ def test_recommendations(spark):
     assert _rows(neighbours.recommend_follows(spark, spark.createDataFrame(edges, EDGES), 4)) == expected
 
 
+def test_paths_through_busy_accounts_are_not_listed(spark, monkeypatch):
+    listed, links = [], neighbours.hub_links
+    monkeypatch.setattr(neighbours, "hub_links", lambda s, e: listed.extend(e.collect()) or links(s, e))
+    edges = [(i, 0) for i in range(1, 31)] + [(0, i) for i in range(30, 61)]
+    got = _rows(neighbours.recommend_follows(spark, spark.createDataFrame(edges, EDGES), 3))
+    assert got == {(i, p, 29 + p + (i == 30), 1) for i in range(1, 31) for p in (1, 2, 3)}
+    assert all(go_between != 0 for go_between, *_ in listed)
+
+
 def test_separation(spark):
     edges = _graph(5, n=300, m=500, hub=False)
     hops = sorted(h for v, r in _reached(edges).items() for w, h in r.items() if w != v)
