@@ -6,6 +6,8 @@ follow happened (may be NULL), ``loaded_at`` when the row was delivered.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,13 +104,15 @@ def top_followed(edges: DataFrame, n: int = 100) -> DataFrame:
 
 
 def approx_distinct_followers(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(id, approx_followers)`` with HyperLogLog++ (relative sd ``rsd``).
+    """``(id, approx_followers)`` by HyperLogLog sketches (relative sd ``rsd``).
 
     The sketch is partially aggregated per task, so a hot account's followers
-    are merged as fixed-size sketches rather than shuffled as rows.
+    are merged as sketches rather than shuffled as rows.  A sketch grows with its
+    followers up to its full size, so most accounts need a few bytes only.
     """
+    precision = math.ceil(2 * math.log2(1.04 / rsd))
     return edges.groupBy(F.col("dst").alias("id")).agg(
-        F.approx_count_distinct("src", rsd).cast("double").alias("approx_followers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("src", F.lit(precision))).cast("double").alias("approx_followers"))
 
 
 def approx_in_degree_quantiles(

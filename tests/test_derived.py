@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
+from graphloom.operators import follows
 from graphloom.plans import queries as Q
 from tests import brute
 from tests.compare import assert_same, spark_rows
@@ -135,3 +136,9 @@ def test_labelled_and_filtered_matches(spark, scale):
     sub = [(s, d) for s, d in e if s in kept and d in kept]
     assert_same(spark_rows(Q.filtered_pattern_matches(spark, folder)),
                 list(brute.simulation(sub, kept, nodes, pedges)))
+
+
+def test_estimates_of_small_accounts_are_exact(spark):
+    edges = spark.range(300).selectExpr("id AS dst", "explode(sequence(0, id * 4)) AS src")
+    got = dict(spark_rows(follows.approx_distinct_followers(edges)))
+    assert {k: round(v) for k, v in got.items()} == {i: 4 * i + 1 for i in range(300)}
