@@ -47,16 +47,16 @@ def late_rows(rows: DataFrame, max_hours: int = 24) -> DataFrame:
 
 
 def daily_new_follows(rows: DataFrame) -> DataFrame:
-    """``(day, n_rows, n_pairs, n_followers)`` per UTC day of ``created_at``."""
-    return (
-        rows.where(F.col("created_at").isNotNull())
-        .groupBy(F.to_date("created_at").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("src", "dst").alias("n_pairs"),
-            F.count_distinct("src").alias("n_followers"),
-        )
-    )
+    """``(day, n_rows, n_pairs, n_followers)`` per UTC day of ``created_at``.
+
+    Rows are summed up by pair, then by follower, then by day: each step gets fewer rows.
+    """
+    pairs = rows.where(F.col("created_at").isNotNull()).groupBy(
+        F.to_date("created_at").alias("day"), "src", "dst").agg(F.count(F.lit(1)).alias("n_rows"))
+    followers = pairs.groupBy("day", "src").agg(
+        F.sum("n_rows").alias("n_rows"), F.count(F.when(F.col("src").isNotNull(), F.col("dst"))).alias("n_pairs"))
+    return followers.groupBy("day").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_pairs").alias("n_pairs"), F.count("src").alias("n_followers"))
 
 
 def quality_report(rows: DataFrame, max_hours: int = 24) -> DataFrame:

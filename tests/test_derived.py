@@ -142,3 +142,12 @@ def test_estimates_of_small_accounts_are_exact(spark):
     edges = spark.range(300).selectExpr("id AS dst", "explode(sequence(0, id * 4)) AS src")
     got = dict(spark_rows(follows.approx_distinct_followers(edges)))
     assert {k: round(v) for k, v in got.items()} == {i: 4 * i + 1 for i in range(300)}
+
+
+def test_daily_counts_take_every_row_once(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (1L, 2L, TIMESTAMP'2026-01-01 10:00:00'), (1L, 2L, TIMESTAMP'2026-01-01 11:00:00'),
+        (1L, 3L, TIMESTAMP'2026-01-01 10:00:00'), (2L, 3L, TIMESTAMP'2026-01-02 10:00:00'), (2L, 3L, NULL)
+        AS t(src, dst, created_at)""")
+    days = follows.daily_new_follows(rows)
+    assert sorted(r[1:] for r in spark_rows(days)) == [(1, 1, 1), (3, 2, 1)]
+    assert "Expand" not in days._jdf.queryExecution().executedPlan().toString()
