@@ -264,3 +264,17 @@ def test_first_matches(spark, patterned, tmp_path):
     for _ in range(2):  # the second run goes on from the first one's folder
         got = arrivals.first_matches(spark, delivered, *tables[1:], state_dir=str(tmp_path / "state"))
         assert {tuple(r)[:3]: r["first_matched_at"] for r in got.collect()} == expected
+
+
+def test_edges_to_a_popular_account_are_not_gathered(spark):
+    edges = [(i, 0) for i in range(1, 400)] + [(i, i + 1) for i in range(1, 40)] + [(5, 0)]
+    matches = spark.createDataFrame([("p", 1, 0), ("q", 2, 0), ("p", 3, 7)], "pattern_name string, pattern_id bigint, id bigint")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        support = patterns.successor_support(spark.createDataFrame(edges, EDGES), matches)
+        assert _rows(support) == {(n, i, p, 1 + (i == 5)) for n, p in (("p", 1), ("q", 2)) for i in range(1, 400)} | {("p", 6, 3, 1)}
+        assert "BroadcastHashJoin" in support._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
