@@ -38,7 +38,7 @@ def pagerank(
     """``(id, rank)`` for every endpoint of ``edges``."""
     e = edges.select("src", "dst")
     links = hub_links(spark, e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")))
-    rounds = RoundState(spark, "pagerank", state_dir)
+    rounds = RoundState(spark, "pagerank", state_dir, key="id")
     rounds.check_input(e, tol=tol, reset=reset)
     resumed = rounds.latest()
     if resumed is None:

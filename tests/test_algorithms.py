@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from graphloom.operators import components as cc
 from graphloom.operators import graph, paths, patterns
 from graphloom.operators.pagerank import pagerank
+from graphloom.operators.rounds import RoundState
 from graphloom.plans import queries as Q
 from tests import brute
 from tests.compare import assert_same, spark_rows
@@ -86,6 +88,19 @@ def test_links_without_hubs_stay_in_place(spark):
         spark.conf.set(key, before)
 
 
+def test_keyed_rounds_stay_in_place(spark, tmp_path):
+    rounds = RoundState(spark, "ranks", str(tmp_path), key="id")
+    state, seen = rounds.commit(0, spark.range(100), {"n": F.count("id")})
+    state, _ = rounds.commit(1, state.where("id < 50"))
+    assert seen == {"n": 100} and {r["id"] for r in state.collect()} == set(range(50))
+    sums = state.groupBy("id").count()
+    assert "Exchange" not in sums._jdf.queryExecution().executedPlan().toString()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("graphloom")]
+    assert rounds.latest()[1].count() == 50
+    rounds.commit(2, state.where("id < 0"))
+    assert rounds.latest()[1].columns == ["id"] and rounds.latest()[1].isEmpty()
+
+
 def test_hub_pagerank_and_hops(spark):
     edges = _hub_graph()
     e = _df(spark, edges, "src bigint, dst bigint")
