@@ -35,6 +35,15 @@ def test_tiny_components(spark):
     assert dict(spark_rows(out)) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 6, 7: 6}
 
 
+def test_edges_of_a_giant_component_are_not_gathered(spark, monkeypatch):
+    joined, join = [], cc._with_least
+    monkeypatch.setattr(cc, "_with_least", lambda e, m, key, hot, how: joined.append((key, hot)) or join(e, m, key, hot, how))
+    edges = [(i, 0) for i in range(1, 200)] + [(i, i + 1) for i in range(1000, 1020)] + [(1005, 7)]
+    found = cc.connected_components(spark, _df(spark, edges, "src bigint, dst bigint"))
+    assert {r["component"] for r in found.collect()} == {0} and found.count() == 221
+    assert ("lo", [0]) in joined
+
+
 def test_tiny_pagerank(spark):
     e = _df(spark, TINY, "src bigint, dst bigint")
     ranks = dict(spark_rows(pagerank(spark, e)))
