@@ -34,7 +34,7 @@ def _merge_aggs() -> list:
 def pair_table(spark: SparkSession, out: str) -> BucketTable:
     return BucketTable(
         spark, f"{out}/pairs", "src bigint, dst bigint, n_rows bigint, first_created_at timestamp_ntz, "
-        "last_created_at timestamp_ntz, last_loaded_at timestamp_ntz", ["src", "dst"], shuffle_parts(spark))
+        "last_created_at timestamp_ntz, last_loaded_at timestamp_ntz", ["src", "dst"], _merge_aggs(), shuffle_parts(spark))
 
 
 def apply_batch(table: BucketTable, rows: DataFrame) -> None:
@@ -43,7 +43,7 @@ def apply_batch(table: BucketTable, rows: DataFrame) -> None:
     if not rows.isEmpty():
         done = table.versions()
         batch = rows.groupBy("src", "dst").agg(*pair_aggs()).select(*PAIR_COLUMNS)
-        table.merge(done[-1] + 1 if done else 1, batch, _merge_aggs(), rows)
+        table.merge(done[-1] + 1 if done else 1, batch, rows)
     rows.unpersist()
 
 

@@ -4,8 +4,8 @@ A version holds what a batch changed and the delivery hours of that batch.  Both
 written first and the marker last, and only marked versions are read.  So a run that
 stops in between leaves nothing behind: the next one writes the version again.
 
-:class:`BucketTable` suits rows that a batch merges with; it rewrites the buckets that the
-batch touches.  :class:`FallingTable` suits values that only fall; it adds changed rows.
+:class:`BucketTable` suits rows that a batch merges with; it touches only the buckets that hold
+the batch's keys.  :class:`FallingTable` suits values that only fall; it adds changed rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom import workspace
@@ -55,42 +55,56 @@ class _Versions:
 
 
 class BucketTable(_Versions):
-    """A table in buckets by the hash of its key columns.
+    """A table in buckets by the hash of its key columns; rows of one key become one by ``aggregates``.
 
-    The manifest names the version that holds each bucket, so a small batch costs what the
-    buckets that it touches hold.  The first version fixes the number of buckets.  Of the
-    buckets written by this object, those that neither of the last two versions uses are
-    removed.
+    The manifest names the versions that hold each bucket, so a small batch costs what the
+    buckets that it touches hold.  A batch rewrites small buckets.  To others it adds its own
+    rows, which are merged when the table is read, and every ``COMPACT_EVERY`` times the bucket
+    is rewritten.  The first version fixes the number of buckets.  Of the buckets written by this
+    object, those that neither of the last two versions uses are removed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str], n_buckets: int) -> None:
+    COMPACT_EVERY = 16
+    #: a bucket of at most so many rows is small
+    SMALL = 10_000
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str], aggregates: list[Column], n_buckets: int) -> None:
         super().__init__(spark, folder, schema)
-        self._keys, self._n_buckets = keys, n_buckets
+        self._keys, self._aggregates, self._n_buckets = keys, aggregates, n_buckets
         self._written: set[str] = set()
 
-    def _bucket_paths(self, manifest: dict | None) -> dict[int, str]:
+    def _bucket_paths(self, manifest: dict | None) -> dict[int, list[str]]:
         places = manifest["places"] if manifest else {}
-        return {int(b): f"{self._path(v)}/table/bucket={b}" for b, v in places.items()}
+        # a manifest may name a single version
+        return {int(b): [f"{self._path(v)}/table/bucket={b}" for v in (vs if isinstance(vs, list) else [vs])]
+                for b, vs in places.items()}
 
     def current(self) -> DataFrame:
         """The table as of the last committed version."""
-        return self._read(list(self._bucket_paths(self._manifest()).values()))
+        parts = list(self._bucket_paths(self._manifest()).values())
+        rows = self._read([p for ps in parts for p in ps])
+        return rows.groupBy(*self._keys).agg(*self._aggregates) if any(len(ps) > 1 for ps in parts) else rows
 
-    def merge(self, version: int, batch: DataFrame, aggregates: list, hours: DataFrame) -> None:
-        """Commit the table after ``batch``: rows of one key become one by ``aggregates``."""
+    def merge(self, version: int, batch: DataFrame, hours: DataFrame) -> None:
+        """Commit the table after ``batch``, whose delivered rows are ``hours``."""
         manifest = self._manifest() or {"n_buckets": self._n_buckets, "places": {}}
         before = self._bucket_paths(manifest)
         bucket = F.pmod(F.xxhash64(*self._keys), F.lit(manifest["n_buckets"])).cast("int").alias("bucket")
-        touched = [r["bucket"] for r in batch.select(bucket).distinct().collect()]
-        rows = self._read([before[b] for b in touched if b in before]).unionByName(batch)
+        new = {r["bucket"]: r["count"] for r in hours.groupBy(bucket).count().collect()}
+        sizes = {int(b): n for b, n in manifest.get("sizes", {}).items()}
+        sizes |= {b: sizes.get(b, 0) + n for b, n in new.items()}
+        rewritten = {b for b in new if sizes[b] <= self.SMALL or len(before.get(b, [])) in (0, self.COMPACT_EVERY)}
+        rows = self._read([p for b in rewritten for p in before.get(b, [])]).unionByName(batch)
         # one shuffle serves both the merge and the files
-        merged = rows.select(bucket, "*").repartition("bucket").groupBy("bucket", *self._keys).agg(*aggregates)
+        merged = rows.select(bucket, "*").repartition("bucket").groupBy("bucket", *self._keys).agg(*self._aggregates)
         merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self._path(version)}/table")
-        manifest = {**manifest, "places": {**manifest["places"], **{str(b): version for b in touched}}}
+        earlier = {b: [] if b in rewritten else manifest["places"][str(b)] for b in new}
+        places = {str(b): [*(vs if isinstance(vs, list) else [vs]), version] for b, vs in earlier.items()}
+        manifest = {**manifest, "places": {**manifest["places"], **places}, "sizes": sizes}
         self._commit(version, hours, manifest)
         after = self._bucket_paths(manifest)
-        self._written |= {after[b] for b in touched}
-        spent = self._written - {*before.values(), *after.values()}
+        self._written |= {after[b][-1] for b in new}
+        spent = self._written - {p for paths in (before, after) for ps in paths.values() for p in ps}
         for path in spent:
             workspace.remove_dir(self._spark, path)
         self._written -= spent

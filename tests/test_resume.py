@@ -162,6 +162,23 @@ def test_upsert_rewrites_only_buckets_of_new_rows(spark, tmp_path):
     assert table.current().where("src = 5").first()["n_rows"] == 5
 
 
+def test_upsert_adds_to_large_buckets(spark, tmp_path, monkeypatch):
+    from graphloom.streaming.upsert import apply_batch, pair_table
+    from graphloom.streaming.versions import BucketTable
+
+    monkeypatch.setattr(BucketTable, "SMALL", 0)
+    monkeypatch.setattr(BucketTable, "COMPACT_EVERY", 2)
+    table = pair_table(spark, str(tmp_path))
+    for hour, pairs in enumerate([[(i, i + 1) for i in range(200)], [(5, 6), (5, 6)], [(5, 6)]], 1):
+        apply_batch(table, spark.createDataFrame(pairs, "src bigint, dst bigint").selectExpr(
+            "*", f"TIMESTAMP_NTZ'2026-01-0{hour} 00:00:00' AS created_at", f"TIMESTAMP_NTZ'2026-01-0{hour} 01:00:00' AS loaded_at"))
+        found = {r["src"]: (r["n_rows"], r["first_created_at"].day, r["last_created_at"].day) for r in table.current().collect()}
+        assert table.current().count() == 200
+        assert found == {i: ((1, 3, 4)[hour - 1], 1, hour) if i == 5 else (1, 1, 1) for i in range(200)}
+    sizes = [spark.read.parquet(f"{tmp_path}/pairs/version={v}/table").count() for v in (1, 2, 3)]
+    assert sizes[:2] == [200, 1] and sizes[2] > 1  # the batch alone, and then its whole bucket
+
+
 def test_component_table_is_compacted(spark, tmp_path, monkeypatch):
     from graphloom.streaming.components import apply_edges, component_table
     from graphloom.streaming.versions import FallingTable
