@@ -278,3 +278,13 @@ def test_edges_to_a_popular_account_are_not_gathered(spark):
         assert "BroadcastHashJoin" in support._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set(key, before)
+
+
+def test_clustering_finds_links_once(spark, monkeypatch):
+    from graphloom.operators import neighbours
+
+    calls, both_ways = [], neighbours._both_ways
+    monkeypatch.setattr(neighbours, "_both_ways", lambda edges: calls.append(1) or both_ways(edges))
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3), (3, 4), (5, 5)], "src bigint, dst bigint")
+    found = {r["id"]: (r["n_neighbours"], r["n_triangles"]) for r in neighbours.clustering_coefficients(spark, edges).collect()}
+    assert found == {1: (2, 1), 2: (2, 1), 3: (3, 1), 4: (1, 0), 5: (0, 0)} and len(calls) == 1
