@@ -288,3 +288,16 @@ def test_clustering_finds_links_once(spark, monkeypatch):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 3), (3, 4), (5, 5)], "src bigint, dst bigint")
     found = {r["id"]: (r["n_neighbours"], r["n_triangles"]) for r in neighbours.clustering_coefficients(spark, edges).collect()}
     assert found == {1: (2, 1), 2: (2, 1), 3: (3, 1), 4: (1, 0), 5: (0, 0)} and len(calls) == 1
+
+
+def test_path_labels_stay_in_their_buckets(spark, tmp_path):
+    from graphloom.operators.paths import path_labels
+
+    arcs = spark.createDataFrame([(i, i + 1, 2) for i in range(9)] + [(20, 21, 1)], "src bigint, dst bigint, weight bigint")
+    vertices = spark.range(30)
+    labels, rounds = path_labels(spark, arcs, vertices, [0, 5, 25], str(tmp_path), arcs_per_block=3)
+    found = {(r["source"], r["id"]): (r["distance"], r["n_arcs"]) for r in labels.collect()}
+    assert found == {(s, i): (2 * (i - s), i - s) for s in (0, 5) for i in range(s, 10)} | {(25, 25): (0, 0)}
+    files = [f.name for f in tmp_path.glob(f"rounds/round-{rounds:06d}/*.parquet")]
+    buckets = [f.split("_")[-1].split(".")[0] for f in files]
+    assert rounds > 1 and len(set(buckets)) == len(files) > 1 and all(b.isdigit() for b in buckets)
