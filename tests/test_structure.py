@@ -220,6 +220,17 @@ def test_matches_and_their_state(spark, patterned):
         assert r["support"] == [counts.get((r["pattern_name"], r["id"], i), 0) for i in ids]
 
 
+def test_matching_keeps_only_what_is_left(spark, tmp_path):
+    # each round removes the last vertex of the chain, and none of them has a match in the end
+    edges = spark.createDataFrame([(i, i + 1) for i in range(5)] + [(9, 9)], "src bigint, dst bigint")
+    labels = spark.createDataFrame([(i, 1) for i in [*range(6), 9]], "id bigint, label bigint")
+    nodes = spark.createDataFrame([("loop", 1, 1)], "pattern_name string, pattern_id bigint, label bigint")
+    needs = spark.createDataFrame([("loop", 1, 1)], "pattern_name string, pattern_src bigint, pattern_dst bigint")
+    assert _rows(patterns.pattern_matches(spark, edges, labels, nodes, needs, str(tmp_path / "rounds"))) == {("loop", 1, 9)}
+    saved = sorted((tmp_path / "rounds").glob("round-*"))
+    assert len(saved) == 2 and spark.read.parquet(str(saved[-1])).where("size(nodes) > 0").count() == 1
+
+
 def test_updates_see_old_and_new_values(spark):
     vertices = spark.createDataFrame([(1, 5, 1), (2, 6, 1)], "id bigint, a bigint, b bigint")
     table = spark.createDataFrame([(1, 10), (3, 0)], "id bigint, a bigint")
