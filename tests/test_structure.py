@@ -231,6 +231,15 @@ def test_matching_keeps_only_what_is_left(spark, tmp_path):
     assert len(saved) == 2 and spark.read.parquet(str(saved[-1])).where("size(nodes) > 0").count() == 1
 
 
+def test_match_state_updates_one_row_per_vertex(spark, patterned, monkeypatch):
+    seen = []
+    monkeypatch.setattr(patterns, "join_vertices", lambda vertices, *a, **k: (
+        seen.append(vertices.count()), graph.join_vertices(vertices, *a, **k))[1])
+    _, labels, tables = patterned
+    patterns.match_state(spark, *tables)
+    assert seen == [len(labels)]
+
+
 def test_updates_see_old_and_new_values(spark):
     vertices = spark.createDataFrame([(1, 5, 1), (2, 6, 1)], "id bigint, a bigint, b bigint")
     table = spark.createDataFrame([(1, 10), (3, 0)], "id bigint, a bigint")
