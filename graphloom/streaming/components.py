@@ -35,11 +35,13 @@ def changed_components(spark: SparkSession, table: DataFrame, edges: DataFrame)
         .join(comp.withColumnRenamed("x", "dst"), "dst", "left")
         .select("src", F.coalesce("c", "dst").alias("dst"))
     )
-    relabel = connected_components(spark, labelled)
+    # most edges lie within a component, and only the others can change one
+    between = workspace.saved(labelled.where("src <> dst").distinct(), "component-links")
+    relabel = connected_components(spark, between)
     fallen = relabel.where("component < id").select(F.col("id").alias("component"), F.col("component").alias("n"))
     old = table.join(fallen, "component").select("id", F.col("n").alias("component"))
     new_ids = vertices_from_edges(edges).join(table.select("id"), "id", "left_anti")
-    return old.unionByName(new_ids.join(relabel, "id"))
+    return old.unionByName(new_ids.join(relabel, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
 
 
 def apply_edges(spark: SparkSession, table: FallingTable, version: int, rows: DataFrame) -> None:

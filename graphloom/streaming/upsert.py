@@ -65,11 +65,17 @@ def upsert_hourly(
 
 
 def hour_batches(rows: DataFrame, hours_per_batch: int) -> DataFrame:
-    """Tag rows with ``_batch``: consecutive ``loaded_at`` hours, epoch-aligned."""
+    """Tag rows with ``_batch``: consecutive ``loaded_at`` hours, epoch-aligned.
+
+    They are saved by batch, so that every batch reads its own rows only.
+    """
     micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', "
                     "CAST(loaded_at AS TIMESTAMP_NTZ))")
-    return rows.withColumn(
+    tagged = rows.withColumn(
         "_batch", F.floor(micros / F.lit(3_600_000_000 * hours_per_batch)).cast("bigint"))
+    path = workspace.new_run_dir(rows.sparkSession, "hour-batches")
+    tagged.write.partitionBy("_batch").parquet(path)
+    return rows.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
 def batch_numbers(keyed: DataFrame) -> list[int]:

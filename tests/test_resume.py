@@ -84,6 +84,19 @@ def test_incremental_components_equal_full(spark, sf001):
     assert_same(spark_rows(again), spark_rows(inc))
 
 
+def test_batch_compares_only_edges_between_components(spark, monkeypatch):
+    from graphloom.streaming import components
+
+    seen = []
+    monkeypatch.setattr(components, "connected_components", lambda spark, edges: (
+        seen.append(edges.count()), cc.connected_components(spark, edges))[1])
+    table = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (5, 5), (6, 5)], "id bigint, component bigint")
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 6), (2, 5), (8, 8)], "src bigint, dst bigint")
+    got = components.changed_components(spark, table, edges)
+    assert {tuple(r) for r in got.collect()} == {(5, 1), (6, 1), (8, 8)}
+    assert seen == [1]
+
+
 def test_upsert_reapply_changes_nothing(spark, sf001):
     from graphloom.streaming.upsert import upsert_hourly
 
